@@ -27,12 +27,13 @@ def repair_zero_evalues(hits: DataFrame, min_exp: DataFrame | None = None) -> Da
     """Give (0, 0) e-values the exponent one below the least real exponent.
 
     ``min_exp`` is the one-row result of :func:`min_nonzero_exponent`, derived
-    from ``hits`` when not given, and is attached with a one-row broadcast.
+    from ``hits`` when not given, and is attached by a broadcast join on a constant key (it has one row).
     Without any non-zero mantissa the zero rows keep exponent 0 and so fail the
     exponent gate.
     """
     one_row = min_exp if min_exp is not None else min_nonzero_exponent(hits)
-    with_base = hits.crossJoin(F.broadcast(one_row.select(F.col("min_evalue_exp").alias("_base"))))
+    base = one_row.select(F.col("min_evalue_exp").alias("_base"), F.lit(1).alias("_one"))
+    with_base = hits.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one")
     return _repair(with_base, F.col("_base"))
 
 

@@ -147,14 +147,13 @@ _NEEDS: dict[str, list[str]] = {
     "panel": ["named", "coverage", "nodes"],
     "report": ["named", "panel", "COMP"],
 }
-_RECURSIVE = {"reach", "lineage"}
 
 
-def with_steps(final_select: str, *steps: str, filtered: bool = False) -> str:
-    """``final_select`` preceded by the named steps and everything they read.
+def cte_list(*steps: str, filtered: bool = False) -> list[str]:
+    """The named steps and everything they read, as ``name AS (...)`` texts.
 
     ``filtered`` makes every step that reads the composition read it after
-    lone outlier taxa are dropped.
+    lone outlier taxa are dropped. Recursive steps need ``WITH RECURSIVE``.
     """
     comp = "filtered" if filtered else "composition"
     order: list[str] = []
@@ -176,8 +175,12 @@ def with_steps(final_select: str, *steps: str, filtered: bool = False) -> str:
         if name == "reach":
             head = "reach(tax_id, ancestor_id)"
         ctes.append(f"{head} AS ({body}\n)")
-    keyword = "WITH RECURSIVE" if _RECURSIVE & set(order) else "WITH"
-    return f"{keyword} " + ",\n".join(ctes) + "\n" + final_select
+    return ctes
+
+
+def with_steps(final_select: str, *steps: str, filtered: bool = False) -> str:
+    """``final_select`` preceded by the named steps and everything they read."""
+    return "WITH RECURSIVE " + ",\n".join(cte_list(*steps, filtered=filtered)) + "\n" + final_select
 
 
 READ_GROUPS_SQL = with_steps("SELECT * FROM groups", "groups")

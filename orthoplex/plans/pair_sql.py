@@ -13,7 +13,7 @@ _STEPS: dict[str, str] = {
     "valid": """
         SELECT query_id, subject_id, query_taxon_id, subject_taxon_id, evalue_mant, evalue_exp,
                percent_identity, percent_match, run_id, reported_at
-        FROM hits
+        FROM {source}
         WHERE query_id IS NOT NULL AND subject_id IS NOT NULL AND evalue_exp IS NOT NULL
           AND evalue_mant >= 0 AND percent_match >= 0 AND percent_match <= 100
           AND TRY_CAST(regexp_extract(query_id, '^([0-9]+)[|]', 1) AS BIGINT) = query_taxon_id
@@ -209,9 +209,17 @@ def _order(targets: list[str]) -> list[str]:
     return seen
 
 
-def with_steps(final_select: str, *steps: str) -> str:
+def cte_list(*steps: str, source: str = "hits") -> list[str]:
+    """The named steps and everything they read, as ``name AS (...)`` texts.
+
+    ``source`` names the table or earlier step that holds the raw hits.
+    """
+    return [f"{name} AS ({_STEPS[name].replace('{source}', source)}\n)" for name in _order(list(steps))]
+
+
+def with_steps(final_select: str, *steps: str, source: str = "hits") -> str:
     """``final_select`` preceded by the named steps and everything they read."""
-    ctes = ",\n".join(f"{name} AS ({_STEPS[name]}\n)" for name in _order(list(steps)))
+    ctes = ",\n".join(cte_list(*steps, source=source))
     return f"WITH {ctes}\n{final_select}" if ctes else final_select
 
 
