@@ -239,3 +239,39 @@ def taxon_lineage(taxa: DataFrame, nodes: DataFrame, closure: Closure, max_depth
     return closure.ancestors.join(in_use, "tax_id", "left_semi").select(
         F.col("tax_id").alias("taxon_id"), "ancestor_id", F.col("distance").cast("int").alias("distance")
     )
+
+
+def pair_last_common_ancestor(orthologs: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """Per unordered taxon pair of ``orthologs``: nearest common ancestor, row count, mean score.
+
+    Pairs are aggregated first, so the lineage joins see one row per taxon
+    pair. The common ancestors of two nodes form one chain; the nearest is
+    the one closest to the first taxon. Unknown taxa have no lineage and get
+    a NULL ancestor.
+    """
+    pairs = (
+        orthologs.select(
+            F.least("taxon_id_a", "taxon_id_b").alias("smaller_tax_id"),
+            F.greatest("taxon_id_a", "taxon_id_b").alias("bigger_tax_id"),
+            "unnormalized_score",
+        )
+        .groupBy("smaller_tax_id", "bigger_tax_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_orthologs"),
+            F.avg("unnormalized_score").alias("avg_score"),
+        )
+    )
+    up_small = ancestors.select(
+        F.col("tax_id").alias("smaller_tax_id"), "ancestor_id", F.col("distance").alias("_d")
+    )
+    up_big = ancestors.select(F.col("tax_id").alias("bigger_tax_id"), "ancestor_id")
+    common = (
+        pairs.select("smaller_tax_id", "bigger_tax_id")
+        .join(up_small, "smaller_tax_id")
+        .join(up_big, ["bigger_tax_id", "ancestor_id"])
+        .groupBy("smaller_tax_id", "bigger_tax_id")
+        .agg(F.min_by("ancestor_id", "_d").alias("lca_id"))
+    )
+    return pairs.join(common, ["smaller_tax_id", "bigger_tax_id"], "left").select(
+        "smaller_tax_id", "bigger_tax_id", "lca_id", "n_orthologs", "avg_score"
+    )

@@ -140,3 +140,63 @@ FROM (SELECT run_id, count(*) AS n_rows, min(query_taxon_id) AS hit_taxon FROM h
 JOIN (SELECT run_id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM hits) GROUP BY run_id) d
   ON d.run_id IS NOT DISTINCT FROM h.run_id
 """
+
+PAIR_GRAPH_COMPONENTS_SQL = _with(
+    """
+    SELECT v AS sequence_id, c AS component_id, count(*) OVER (PARTITION BY c) AS component_size
+    FROM (SELECT v, min(u) AS c FROM reach_pairs GROUP BY v) comp
+    """,
+    pair_sql.cte_list("pair_rows")
+    + [
+        """pair_links AS (
+    SELECT sequence_id_a AS s, sequence_id_b AS d FROM pair_rows WHERE kind <> 'betterhit'
+    UNION SELECT sequence_id_b, sequence_id_a FROM pair_rows WHERE kind <> 'betterhit'
+)""",
+        """reach_pairs(v, u) AS (
+    SELECT s, s FROM pair_links
+    UNION
+    SELECT r.v, e.d FROM reach_pairs r JOIN pair_links e ON e.s = r.u
+)""",
+    ],
+)
+
+ORTHOLOG_PAIR_LCA_SQL = _with(
+    """
+    SELECT p.smaller_tax_id, p.bigger_tax_id,
+           (SELECT l1.anc FROM pair_lineage l1 JOIN pair_lineage l2 ON l2.anc = l1.anc
+            WHERE l1.t = p.smaller_tax_id AND l2.t = p.bigger_tax_id
+            ORDER BY l1.dist + l2.dist LIMIT 1) AS lca_id,
+           p.n_orthologs, p.avg_score
+    FROM (SELECT least(taxon_id_a, taxon_id_b) AS smaller_tax_id, greatest(taxon_id_a, taxon_id_b) AS bigger_tax_id,
+                 count(*) AS n_orthologs, avg(unnormalized_score) AS avg_score
+          FROM orth GROUP BY 1, 2) p
+    """,
+    pair_sql.cte_list("orth")
+    + group_sql.cte_list("steps")
+    + [
+        """pair_lineage(t, anc, dist) AS (
+    SELECT t, t, 0 FROM (SELECT taxon_id_a AS t FROM orth UNION SELECT taxon_id_b FROM orth) x
+    WHERE t IN (SELECT tax_id FROM nodes)
+    UNION ALL
+    SELECT l.t, s.parent_id, l.dist + 1 FROM pair_lineage l JOIN steps s ON s.tax_id = l.anc WHERE l.dist < 1000
+)"""
+    ],
+)
+
+CURATED_LABEL_AGREEMENT_SQL = _with(
+    """
+    SELECT l.evidence,
+           count(*) FILTER (WHERE p.a IS NOT NULL AND l.label) AS tp,
+           count(*) FILTER (WHERE p.a IS NOT NULL AND NOT l.label) AS fp,
+           count(*) FILTER (WHERE p.a IS NULL AND l.label) AS fn,
+           count(*) FILTER (WHERE p.a IS NULL AND NOT l.label) AS tn
+    FROM (SELECT least(sequence_id_a, sequence_id_b) AS a, greatest(sequence_id_a, sequence_id_b) AS b,
+                 bool_and(is_ortholog) AS label, min(evidence) AS evidence
+          FROM curated_pairs WHERE sequence_id_a <> sequence_id_b
+          GROUP BY 1, 2 HAVING bool_and(is_ortholog) = bool_or(is_ortholog)) l
+    LEFT JOIN (SELECT DISTINCT sequence_id_a AS a, sequence_id_b AS b FROM pair_rows
+               WHERE kind IN ('ortholog', 'coortholog')) p ON p.a = l.a AND p.b = l.b
+    GROUP BY l.evidence
+    """,
+    pair_sql.cte_list("pair_rows"),
+)
