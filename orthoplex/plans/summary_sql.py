@@ -200,3 +200,20 @@ CURATED_LABEL_AGREEMENT_SQL = _with(
     """,
     pair_sql.cte_list("pair_rows"),
 )
+
+STREAM_HIT_COUNTS_HOURLY_SQL = pair_sql.with_steps(
+    """
+    SELECT query_taxon_id, date_trunc('hour', reported_at) AS window_start, count(*) AS n_hits,
+           count(*) FILTER (WHERE evalue_exp <= -5 AND percent_match >= 50) AS n_significant,
+           count(*) FILTER (WHERE evalue_mant = 0 AND evalue_exp = 0) AS n_zero
+    FROM valid GROUP BY 1, 2
+    """,
+    "valid",
+)
+
+STREAM_RUN_PROGRESS_SQL = """
+SELECT h.run_id, count(*) AS n_rows, count(DISTINCT h.query_id) AS n_queries,
+       min(h.reported_at) AS first_reported_at, max(h.reported_at) AS last_reported_at,
+       (SELECT min(s.status) FROM search_runs s WHERE s.run_id = h.run_id) AS status
+FROM hits h GROUP BY h.run_id
+"""
