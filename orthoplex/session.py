@@ -16,11 +16,16 @@ from pyspark.sql import SparkSession
 
 # Settings a job of this library relies on: adaptive execution re-plans joins
 # from runtime sizes (broadcast only when the measured side is small) and
-# splits skewed shuffle partitions.
+# splits skewed shuffle partitions; streaming state lives in RocksDB, off the
+# executor heap, so large keyed state (per run and query) does not press on
+# memory; times are read and windowed in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
 }
 
