@@ -88,15 +88,12 @@ def non_ortholog_candidates(candidates: DataFrame, orthologs: DataFrame) -> Data
     return candidates.join(orthologs.select(*EDGE_COLUMNS), EDGE_COLUMNS, "left_anti")
 
 
-def scored_coorthologs(
-    candidates: DataFrame, hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS
-) -> DataFrame:
-    """Score candidates that have a significant hit each way, best or not.
+def candidate_hits(candidates: DataFrame, hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """Significant hits between the ends of a candidate pair, keyed by the pair.
 
-    Significant hits are keyed by their unordered id pair and semi-joined to
-    the candidates once; the a-to-b and b-to-a halves then come from the same
-    shuffled relation, so the large hit table is exchanged a single time.
-    Every a-to-b hit pairs with every b-to-a hit, so repeats multiply rows.
+    Hits are keyed by their unordered id pair and semi-joined to the
+    candidates, so the large hit table is read and exchanged once; each row
+    keeps its direction (``_forward``: query is the smaller id).
     """
     sig = hits.where(is_significant(cutoffs)).select(
         F.least("query_id", "subject_id").alias("sequence_id_a"),
@@ -107,7 +104,14 @@ def scored_coorthologs(
         "evalue_exp",
         "evalue_mant",
     )
-    on_candidates = sig.join(candidates.select(*EDGE_COLUMNS), EDGE_COLUMNS, "left_semi")
+    return sig.join(candidates.select(*EDGE_COLUMNS), EDGE_COLUMNS, "left_semi")
+
+
+def score_candidate_hits(on_candidates: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """Pair every a-to-b candidate hit with every b-to-a one and score it.
+
+    Repeated hits multiply rows; a candidate lacking either direction drops out.
+    """
     ab = on_candidates.where(F.col("_forward")).select(
         *EDGE_COLUMNS,
         F.col("query_taxon_id").alias("taxon_id_a"),
@@ -124,6 +128,13 @@ def scored_coorthologs(
     )
 
 
+def scored_coorthologs(
+    candidates: DataFrame, hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Score candidates that have a significant hit each way, best or not."""
+    return score_candidate_hits(candidate_hits(candidates, hits, cutoffs), cutoffs)
+
+
 def coortholog_avg_score(scored: DataFrame) -> DataFrame:
     """Mean co-ortholog score per unordered taxon pair, over co-orthologs only."""
     return taxon_pair_avg_score(scored)

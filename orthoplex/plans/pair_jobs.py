@@ -104,19 +104,19 @@ def best_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reciprocal_best_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orth.reciprocal_best_hits(orth.best_hits(_repaired(spark, tables_dir)))
+    return _staged(spark, tables_dir, "reciprocal_best_hits").ortholog_pairs()
 
 
 def taxon_pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orth.ortholog_taxon_pair_scores(reciprocal_best_hits(spark, tables_dir))
+    return orth.ortholog_taxon_pair_scores(_staged(spark, tables_dir, "taxon_pair_scores").ortholog_pairs())
 
 
 def ortholog_avg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orth.ortholog_avg_score(reciprocal_best_hits(spark, tables_dir))
+    return orth.ortholog_avg_score(_staged(spark, tables_dir, "ortholog_avg_score").ortholog_pairs())
 
 
 def orthologs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orth.orthologs(_repaired(spark, tables_dir))
+    return _staged(spark, tables_dir, "orthologs").orthologs()
 
 
 def better_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,11 +124,12 @@ def better_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reciprocal_better_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ip.reciprocal_better_hits(ip.better_hits(_repaired(spark, tables_dir)))
+    return _staged(spark, tables_dir, "reciprocal_better_hits").inparalog_pairs()
 
 
 def inparalog_taxon_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ip.inparalog_taxon_avg(reciprocal_better_hits(spark, tables_dir)).select("taxon_id", "average")
+    pairs = _staged(spark, tables_dir, "inparalog_taxon_avg").inparalog_pairs()
+    return ip.inparalog_taxon_avg(pairs).select("taxon_id", "average")
 
 
 def ortholog_sequence_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +138,7 @@ def ortholog_sequence_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _inpairs_and_anchors(spark: SparkSession, tables_dir: str, job: str):
     staged = _staged(spark, tables_dir, job)
-    inpairs = ip.reciprocal_better_hits(staged.better_hits())
-    return inpairs, ip.ortholog_sequence_ids(staged.orthologs())
+    return staged.inparalog_pairs(), ip.ortholog_sequence_ids(staged.orthologs())
 
 
 def anchored_inparalog_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,22 +180,16 @@ def coortholog_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.unordered_candidates(staged.inparalogs(), staged.orthologs())
 
 
-def _non_ortholog_candidates(staged: PairInference) -> DataFrame:
-    orth_pairs = staged.orthologs()
-    return co.non_ortholog_candidates(co.unordered_candidates(staged.inparalogs(), orth_pairs), orth_pairs)
-
-
 def non_ortholog_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _non_ortholog_candidates(_staged(spark, tables_dir, "non_ortholog_candidates"))
+    return _staged(spark, tables_dir, "non_ortholog_candidates").coortholog_candidates()
 
 
 def scored_coorthologs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = _staged(spark, tables_dir, "scored_coorthologs")
-    return co.scored_coorthologs(_non_ortholog_candidates(staged), staged.repaired())
+    return _staged(spark, tables_dir, "scored_coorthologs").coortholog_pairs()
 
 
 def coortholog_avg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return co.coortholog_avg_score(scored_coorthologs(spark, tables_dir))
+    return co.coortholog_avg_score(_staged(spark, tables_dir, "coortholog_avg_score").coortholog_pairs())
 
 
 def coorthologs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from orthoplex.operators import coorthologs as co
+from orthoplex.operators import inparalogs as ip
 from orthoplex.operators.coorthologs import coorthologs_from_pairs
 from orthoplex.operators.hits import min_nonzero_exponent, repair_zero_evalues, repair_zero_evalues_with
 from orthoplex.operators.inparalogs import better_hits, inparalogs_from_better
-from orthoplex.operators.orthologs import orthologs
+from orthoplex.operators.orthologs import best_hits, orthologs, reciprocal_best_hits
+from orthoplex.operators.reciprocal import normalize_by_taxon_pair
 from orthoplex.schemas import (
     BETTER_HIT,
     COORTHOLOG,
@@ -151,7 +154,20 @@ class PairInference:
     is written, which is how a stopped run is simulated.
     """
 
-    STAGES = ("quarantine", "zero_base", "orthologs", "better_hits", "inparalogs", "coorthologs")
+    STAGES = (
+        "quarantine",
+        "zero_base",
+        "best_hits",
+        "ortholog_pairs",
+        "orthologs",
+        "better_hits",
+        "inparalog_pairs",
+        "inparalogs",
+        "coortholog_candidates",
+        "candidate_hits",
+        "coortholog_pairs",
+        "coorthologs",
+    )
 
     def __init__(
         self,
@@ -195,26 +211,59 @@ class PairInference:
             self._repaired = repair_zero_evalues_with(valid, base["min_evalue_exp"] if base else None)
         return self._repaired
 
+    # Every relation read twice downstream (both directions of a reciprocal
+    # join, a mean and the rows it normalizes) is a written stage, so the
+    # second read scans a small written table instead of re-deriving it from
+    # the hits.
+
+    def best_hits(self) -> DataFrame:
+        return self._stage("best_hits", lambda: best_hits(self.repaired(), self.cutoffs))
+
+    def ortholog_pairs(self) -> DataFrame:
+        return self._stage("ortholog_pairs", lambda: reciprocal_best_hits(self.best_hits(), self.cutoffs))
+
     def orthologs(self) -> DataFrame:
-        return self._stage("orthologs", lambda: orthologs(self.repaired(), self.cutoffs))
+        return self._stage("orthologs", lambda: normalize_by_taxon_pair(self.ortholog_pairs()))
 
     def better_hits(self) -> DataFrame:
         return self._stage("better_hits", lambda: better_hits(self.repaired(), self.cutoffs))
 
+    def inparalog_pairs(self) -> DataFrame:
+        return self._stage("inparalog_pairs", lambda: ip.reciprocal_better_hits(self.better_hits(), self.cutoffs))
+
     def inparalogs(self) -> DataFrame:
+        def build() -> DataFrame:
+            pairs = self.inparalog_pairs()
+            avg = ip.inparalog_avg_score(
+                ip.inparalog_taxon_avg(pairs),
+                ip.anchored_inparalog_avg(pairs, ip.ortholog_sequence_ids(self.orthologs())),
+            )
+            return ip.normalize_inparalogs(pairs, avg)
+
+        return self._stage("inparalogs", build)
+
+    def coortholog_candidates(self) -> DataFrame:
+        """Candidate pairs that are not orthologs."""
         return self._stage(
-            "inparalogs",
-            lambda: inparalogs_from_better(self.better_hits(), self.orthologs(), self.cutoffs),
+            "coortholog_candidates",
+            lambda: co.non_ortholog_candidates(
+                co.unordered_candidates(self.inparalogs(), self.orthologs()), self.orthologs()
+            ),
         )
 
-    def coorthologs(self) -> DataFrame:
+    def candidate_hits(self) -> DataFrame:
         return self._stage(
-            "coorthologs",
-            lambda: coorthologs_from_pairs(
-                self.inparalogs(), self.orthologs(), self.repaired(), self.cutoffs
-            ),
+            "candidate_hits", lambda: co.candidate_hits(self.coortholog_candidates(), self.repaired(), self.cutoffs)
+        )
+
+    def coortholog_pairs(self) -> DataFrame:
+        return self._stage(
+            "coortholog_pairs", lambda: co.score_candidate_hits(self.candidate_hits(), self.cutoffs)
         )
 
+    def coorthologs(self) -> DataFrame:
+        return self._stage("coorthologs", lambda: normalize_by_taxon_pair(self.coortholog_pairs()))
+
     def run(self) -> PairTables:
         """Quarantine the invalid rows and write all four tables."""
         self.quarantine()
