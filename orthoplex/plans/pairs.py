@@ -10,20 +10,20 @@ Two forms share the same operators:
   lineage (an executor lost late in the job does not recompute the early
   stages) and lets a restart skip every stage already complete.
 
-Stage completion is recorded in a small ledger table next to the stage
-folders. A stage's rows are written into a fresh attempt folder and the ledger
+Stage completion is recorded by marker files next to the stage folders. A stage's rows are written into a fresh attempt folder and the ledger
 row is appended only after the write has committed, so a stopped write is
 never read: its retry writes a new attempt that replaces it.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from orthoplex.operators import coorthologs as co
 from orthoplex.operators import inparalogs as ip
@@ -120,25 +120,39 @@ def lazy_pair_rows(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataF
 
 
 class StageLedger:
-    """Completed stages of one job folder, recorded as rows of a JSON table."""
+    """Completed stages of one job folder, recorded as empty marker files.
+
+    A marker ``_ledger/<stage>=<attempt>`` is created only after the stage's
+    attempt folder has committed. Creating an empty file is atomic on every
+    file system Spark writes to, and costs no Spark job.
+    """
 
     def __init__(self, spark: SparkSession, job_dir: str):
         self.spark = spark
         self.job_dir = job_dir
         self.path = f"{job_dir}/_ledger"
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root, jvm
+
     def completed(self) -> dict[str, str]:
         """Stage name to the folder of its committed attempt."""
-        try:
-            rows = self.spark.read.schema("stage string, path string").json(self.path).collect()
-        except AnalysisException:
+        fs, root, _ = self._fs()
+        if not fs.exists(root):
             return {}
-        return {r["stage"]: r["path"] for r in rows}
+        done = {}
+        for status in fs.listStatus(root):
+            stage, _, attempt = status.getPath().getName().partition("=")
+            if attempt:
+                done[stage] = f"{self.job_dir}/{stage}/{attempt}"
+        return done
 
     def record(self, stage: str, path: str) -> None:
-        self.spark.createDataFrame([(stage, path)], "stage string, path string").coalesce(1).write.mode(
-            "append"
-        ).json(self.path)
+        fs, root, jvm = self._fs()
+        attempt = path.rstrip("/").rsplit("/", 1)[1]
+        fs.create(jvm.org.apache.hadoop.fs.Path(root, f"{stage}={attempt}"), False).close()
 
     def new_attempt(self, stage: str) -> str:
         return f"{self.job_dir}/{stage}/attempt-{uuid.uuid4().hex}"
@@ -187,14 +201,16 @@ class PairInference:
         self.stop_after = stop_after
         self.computed: list[str] = []
         self._repaired: DataFrame | None = None
+        self._lock = threading.Lock()
 
     def _stage(self, name: str, build) -> DataFrame:
         if name not in self.done:
             path = self.ledger.new_attempt(name)
             build().write.parquet(path)
             self.ledger.record(name, path)
-            self.done[name] = path
-            self.computed.append(name)
+            with self._lock:
+                self.done[name] = path
+                self.computed.append(name)
             if self.stop_after == name:
                 raise StageStop(name)
         return self.spark.read.parquet(self.done[name])
@@ -265,8 +281,18 @@ class PairInference:
         return self._stage("coorthologs", lambda: normalize_by_taxon_pair(self.coortholog_pairs()))
 
     def run(self) -> PairTables:
-        """Quarantine the invalid rows and write all four tables."""
-        self.quarantine()
+        """Quarantine the invalid rows and write all four tables.
+
+        The quarantine, the ortholog chain and the better-hit chain read only
+        the hits, so they are submitted from three threads and Spark runs
+        their jobs side by side; in-paralogs and co-orthologs follow, as they
+        read the written ortholog and in-paralog tables.
+        """
+        self.repaired()
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            futures = [pool.submit(step) for step in (self.quarantine, self.orthologs, self.better_hits)]
+            for f in futures:
+                f.result()
         return PairTables(self.orthologs(), self.better_hits(), self.inparalogs(), self.coorthologs())
 
 
