@@ -10,7 +10,8 @@ from orthoplex.operators import labels as lb
 from orthoplex.operators import taxonomy as tx
 from orthoplex.plans.summary_jobs import _pair_rows
 from orthoplex.plans.pair_jobs import _staged
-from orthoplex.plans.tables import load_curated_pairs, load_taxonomy_rows
+from orthoplex.plans.closures import stored_closure
+from orthoplex.plans.tables import load_curated_pairs, load_taxonomy_rows, table_path
 
 
 def pair_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def ortholog_pair_lca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unordered species pair with orthologs: their last common ancestor, count and mean score."""
     orth = _staged(spark, tables_dir, "ortholog_pair_lca").orthologs()
     nodes = tx.clean_taxonomy(load_taxonomy_rows(spark, tables_dir)).nodes
-    closure = tx.ancestor_closure(nodes)
+    closure = stored_closure(spark, table_path(tables_dir, "taxonomy"), nodes)
     return tx.pair_last_common_ancestor(orth, closure.ancestors)
 
 

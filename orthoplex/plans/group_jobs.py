@@ -1,7 +1,7 @@
 """Group, taxonomy and ancestor-report jobs over a dataset folder.
 
 One function per query, each taking a session and the folder of input tables.
-The taxonomy closure is built once per call and checkpointed; report jobs
+The taxonomy closure is built once per taxonomy file and stored; report jobs
 that must persist output write under the session's shared checkpoint folder.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from orthoplex.operators import groups as g
 from orthoplex.operators import taxonomy as tx
 from orthoplex.plans import ancestors as anc
-from orthoplex.plans.tables import load_clade_panels, load_group_lines, load_taxonomy_rows
+from orthoplex.plans.closures import stored_closure
+from orthoplex.plans.tables import load_clade_panels, load_group_lines, load_taxonomy_rows, table_path
 from orthoplex.session import new_job_dir
 from orthoplex.sources import groups as group_source
 
@@ -29,12 +30,19 @@ def _composition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.group_composition(g.group_members(_groups(spark, tables_dir)))
 
 
+def _nodes_and_closure(spark: SparkSession, tables_dir: str):
+    nodes = tx.clean_taxonomy(load_taxonomy_rows(spark, tables_dir)).nodes
+    return nodes, stored_closure(spark, table_path(tables_dir, "taxonomy"), nodes)
+
+
 def _inputs(spark: SparkSession, tables_dir: str, outlier_threshold: int | None = None) -> anc.AncestorInputs:
+    _, closure = _nodes_and_closure(spark, tables_dir)
     return anc.prepare(
         load_group_lines(spark, tables_dir),
         load_taxonomy_rows(spark, tables_dir),
         load_clade_panels(spark, tables_dir),
         outlier_threshold,
+        closure,
     )
 
 
@@ -94,17 +102,17 @@ def read_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxonomy_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = tx.clean_taxonomy(load_taxonomy_rows(spark, tables_dir))
-    return tx.taxonomy_problems(clean, tx.ancestor_closure(clean.nodes))
+    return tx.taxonomy_problems(clean, stored_closure(spark, table_path(tables_dir, "taxonomy"), clean.nodes))
 
 
 def taxonomy_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes = tx.clean_taxonomy(load_taxonomy_rows(spark, tables_dir)).nodes
-    return tx.node_roots(nodes, tx.ancestor_closure(nodes))
+    nodes, closure = _nodes_and_closure(spark, tables_dir)
+    return tx.node_roots(nodes, closure)
 
 
 def clade_species_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nodes = tx.clean_taxonomy(load_taxonomy_rows(spark, tables_dir)).nodes
-    return tx.clade_species_counts(nodes, tx.ancestor_closure(nodes))
+    nodes, closure = _nodes_and_closure(spark, tables_dir)
+    return tx.clade_species_counts(nodes, closure)
 
 
 def taxon_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orthoplex.operators.taxonomy import clean_taxonomy
+from orthoplex.plans.closures import stored_closure
 from orthoplex.plans.tables import load_clade_panels, load_search_runs, load_taxonomy_rows, table_path
 from orthoplex.session import new_job_dir
 from orthoplex.streaming import groups as sg
@@ -40,10 +42,13 @@ def stream_infer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ancestor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = load_taxonomy_rows(spark, tables_dir)
+    closure = stored_closure(spark, table_path(tables_dir, "taxonomy"), clean_taxonomy(rows).nodes)
     return sg.ancestor_report_stream(
         spark,
         table_path(tables_dir, "group_lines"),
-        load_taxonomy_rows(spark, tables_dir),
+        rows,
         load_clade_panels(spark, tables_dir),
         new_job_dir(spark, "stream_ancestor_report"),
+        closure=closure,
     )
