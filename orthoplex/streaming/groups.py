@@ -51,4 +51,15 @@ def ancestor_report_stream(
     )
     run_to_end(query)
     last = read_batches(spark, f"{out_dir}/lines", GROUP_LINES_SCHEMA).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(refresh(-1 if last is None else last))
+    last = -1 if last is None else last
+    path = f"{out_dir}/report/v={last}"
+    if not _committed(spark, path):
+        refresh(last)
+    return spark.read.parquet(path)
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
