@@ -241,3 +241,29 @@ NAMED_ANCESTORS_SQL = with_steps("SELECT * FROM named", "named")
 CLADE_PANEL_SQL = with_steps("SELECT * FROM panel", "panel")
 ANCESTOR_REPORT_SQL = with_steps("SELECT * FROM report", "report")
 ANCESTOR_REPORT_FILTERED_SQL = with_steps("SELECT * FROM report", "report", filtered=True)
+
+WRITE_ANCESTOR_REPORT_SQL = with_steps(
+    """
+    SELECT group_id,
+      CASE
+        WHEN n_taxa = 0 THEN group_id || chr(9) || 'Sum: 0'
+        WHEN n_taxa = 1 THEN array_to_string([
+            group_id,
+            coalesce(CAST(composition[1].taxon_id AS VARCHAR), ''),
+            coalesce(ancestor_name, ''),
+            '1',
+            coalesce(CAST(composition[1].taxon_id AS VARCHAR), ''),
+            coalesce(CAST(composition[1].n_sequences AS VARCHAR), '')], chr(9))
+        ELSE array_to_string(
+            [group_id, coalesce(CAST(ancestor_id AS VARCHAR), ''), coalesce(ancestor_name, ''),
+             CAST(n_taxa AS VARCHAR)]
+            || flatten(list_transform(panel, lambda p: [coalesce(p.clade_name, ''),
+                 CASE WHEN p.n_taxa_under = 0 THEN '' ELSE CAST(p.n_taxa_under AS VARCHAR) END]))
+            || flatten(list_transform(composition, lambda c: [CAST(c.taxon_id AS VARCHAR),
+                 CAST(c.n_sequences AS VARCHAR)]))
+            || ['Sum: ' || CAST(n_sequences AS VARCHAR)], chr(9))
+      END AS line
+    FROM report
+    """,
+    "report",
+)
