@@ -3,7 +3,7 @@
 Both are iterative DataFrame jobs. Every round is one set of joins and
 aggregates keyed by vertex, its result checkpointed into the session's
 checkpoint folder so the plan stays one round deep and a lost executor never
-replays earlier rounds. The driver only reads one number per round to decide
+replays earlier rounds. The Spark driver reads only one number per round to decide
 whether to stop.
 """
 
