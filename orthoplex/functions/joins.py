@@ -1,0 +1,23 @@
+"""Join helpers.
+
+A small lookup joined on a hot key (a species that is the query of a large
+share of all hits) is best broadcast, so the big side is never shuffled on
+that key. Whether the lookup is small is checked, not assumed: it is counted
+first and broadcast only under a row bound; above it the join stays a shuffle
+join, which adaptive execution splits where a key is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups of at most this many rows are broadcast; their rows are a few
+# numbers each, so the bound keeps a broadcast under a few tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows."""
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup

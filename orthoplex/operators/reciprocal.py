@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoplex.functions.evalue import pair_score
+from orthoplex.functions.joins import broadcast_if_small
 
 
 def reciprocal_join(directed: DataFrame, zero_mant: float, keep: list[str]) -> DataFrame:
@@ -66,8 +67,8 @@ def taxon_pair_avg_score(pairs: DataFrame) -> DataFrame:
     """Mean score per unordered taxon pair; repeated rows weight the mean.
 
     The result has one row per taxon pair that shares a pair, which grows with
-    the square of the number of species, so it is an ordinary aggregate and
-    the join that uses it is left to adaptive execution.
+    the square of the number of species, so it is an ordinary aggregate;
+    joins that use it broadcast it only after checking its size.
     """
     return (
         taxon_pair_scores(pairs)
@@ -80,8 +81,10 @@ def normalize_by_taxon_pair(pairs: DataFrame) -> DataFrame:
     """Divide each pair's score by the mean of its unordered taxon pair.
 
     A mean of 0 gives a NULL normalized score instead of a division error.
+    The means are broadcast when a size check allows (one row per taxon pair
+    that shares pairs); otherwise the join shuffles on the taxon pair.
     """
-    avg = taxon_pair_avg_score(pairs)
+    avg = broadcast_if_small(taxon_pair_avg_score(pairs))
     keyed = pairs.withColumn("smaller_tax_id", F.least("taxon_id_a", "taxon_id_b")).withColumn(
         "bigger_tax_id", F.greatest("taxon_id_a", "taxon_id_b")
     )
