@@ -20,9 +20,11 @@ def reciprocal_join(directed: DataFrame, zero_mant: float, keep: list[str]) -> D
 
     ``directed`` has ``query_id, subject_id, evalue_exp, evalue_mant`` plus the
     ``keep`` columns, which are taken from the a-to-b row. Self rows never pair.
-    Rows are keyed by their unordered id pair and hash-partitioned on it once;
-    the a-to-b and b-to-a halves are two filters over that one exchange, so the
-    relation is computed and shuffled a single time.
+    Rows are keyed by their unordered id pair; the a-to-b and b-to-a halves
+    are two filters of that keyed relation, joined on the key. The optimizer
+    pushes each filter below the exchange, so ``directed`` is read once per
+    half: pass a written (or cached) relation when it is expensive, as the
+    staged pair job does.
     """
     keyed = (
         directed.where(F.col("query_id") != F.col("subject_id"))
