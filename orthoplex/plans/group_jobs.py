@@ -7,7 +7,7 @@ that must persist output write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orthoplex.operators import groups as g
@@ -81,9 +81,9 @@ def top_groups_by_size(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 
     ``orderBy(...).limit(n)`` plans as a top-k that keeps n rows per task and
     merges them, so no task ever holds more than n candidates per partition.
+    The ranks are numbered over those n rows only, so the single-partition
+    window below never sees more than n rows.
     """
-    from pyspark.sql import Window
-
     top = (
         group_sizes(spark, tables_dir)
         .orderBy(F.col("n_sequences").desc(), F.col("n_taxa").desc(), F.col("group_id").asc())
