@@ -7,7 +7,7 @@ partial row per task, not one task holding all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoplex.functions.evalue import is_significant, is_zero_evalue
@@ -209,3 +209,47 @@ def sample_hits(hits: DataFrame, fraction: float = 0.01, seed: int = 42) -> Data
     buckets = 1 << 20
     h = F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(buckets))
     return hits.select(*cols).where(h < F.lit(int(fraction * buckets)))
+
+
+def _pairs_within(sizes: Column) -> Column:
+    return F.sum(sizes * (sizes - 1) / 2).cast("bigint")
+
+
+def grouping_agreement(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Pair-level agreement of two groupings of the same sequences, as one row.
+
+    ``first`` and ``second`` hold ``(sequence_id, group)``; a sequence may sit
+    in several groups of a grouping. Only sequences present in both count.
+    A pair is together in a grouping when some group holds both ends. The
+    counts come from group sizes (n*(n-1)/2) and from the sizes of the
+    intersections of a first and a second group, so no pair is ever emitted:
+    the work grows with the members, not with the square of a group.
+
+    Pairs that share more than one group of a grouping count once per shared
+    group, which is exact when each grouping is a partition.
+    """
+    a = first.select("sequence_id", F.col("group").alias("_g1")).distinct()
+    b = second.select("sequence_id", F.col("group").alias("_g2")).distinct()
+    shared = a.select("sequence_id").distinct().join(b.select("sequence_id").distinct(), "sequence_id")
+    a = a.join(shared, "sequence_id", "left_semi")
+    b = b.join(shared, "sequence_id", "left_semi")
+    pairs_a = a.groupBy("_g1").agg(F.count(F.lit(1)).alias("_n")).agg(_pairs_within(F.col("_n")).alias("pairs_first"))
+    pairs_b = b.groupBy("_g2").agg(F.count(F.lit(1)).alias("_n")).agg(_pairs_within(F.col("_n")).alias("pairs_second"))
+    both = (
+        a.join(b, "sequence_id")
+        .groupBy("_g1", "_g2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(_pairs_within(F.col("_n")).alias("pairs_both"))
+    )
+    n_shared = shared.agg(F.count(F.lit(1)).cast("bigint").alias("n_sequences"))
+    row = n_shared.withColumn("_one", F.lit(1))
+    for part in (pairs_a, pairs_b, both):
+        row = row.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
+    return row.select(
+        "n_sequences",
+        F.coalesce("pairs_first", F.lit(0)).alias("pairs_first"),
+        F.coalesce("pairs_second", F.lit(0)).alias("pairs_second"),
+        F.coalesce("pairs_both", F.lit(0)).alias("pairs_both"),
+        F.try_divide(F.col("pairs_both"), F.col("pairs_first")).alias("precision"),
+        F.try_divide(F.col("pairs_both"), F.col("pairs_second")).alias("recall"),
+    )

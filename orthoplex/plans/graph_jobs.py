@@ -46,3 +46,23 @@ def curated_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred orthology against curated labels, per kind of evidence."""
     rows = _pair_rows(spark, tables_dir, "curated_label_agreement")
     return lb.curated_label_agreement(load_curated_pairs(spark, tables_dir), rows)
+
+
+def orthogroup_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well Markov groups of the pair graph agree with the clustering groups, over pairs.
+
+    ``precision`` is the share of same-Markov-group pairs that also share a
+    clustering group, ``recall`` the share of same-clustering-group pairs that
+    also share a Markov group; both over sequences present in both groupings.
+    """
+    from orthoplex.operators.groups import group_members
+    from orthoplex.operators.summaries import grouping_agreement
+    from orthoplex.plans.group_jobs import _groups
+
+    markov = markov_cluster_groups(spark, tables_dir).select("sequence_id", F.col("group_id").alias("group"))
+    members = (
+        group_members(_groups(spark, tables_dir))
+        .where(F.col("taxon_id").isNotNull())
+        .select("sequence_id", F.col("group_id").alias("group"))
+    )
+    return grouping_agreement(markov, members)

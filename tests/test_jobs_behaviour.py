@@ -153,3 +153,33 @@ def test_hourly_counts_match_a_batch_count(spark, small, scratch):
         "AND TRY_CAST(regexp_extract(subject_id, '^([0-9]+)[|]', 1) AS BIGINT) = subject_taxon_id"
     ).fetchall()[0][0]
     assert got.agg(F.sum("n_hits")).first()[0] == want
+
+
+def test_grouping_agreement_matches_pair_enumeration(spark):
+    from itertools import combinations
+
+    # Two made-up groupings of sequences s1..s7; s7 is only in the first.
+    first = [("s1", "A"), ("s2", "A"), ("s3", "A"), ("s4", "B"), ("s5", "B"), ("s6", "C"), ("s7", "C")]
+    second = [("s1", "X"), ("s2", "X"), ("s3", "Y"), ("s4", "Y"), ("s5", "Y"), ("s6", "Z")]
+    got = sm.grouping_agreement(
+        spark.createDataFrame(first, "sequence_id string, group string"),
+        spark.createDataFrame(second, "sequence_id string, group string"),
+    ).first()
+    shared = {s for s, _ in first} & {s for s, _ in second}
+
+    def together(grouping):
+        by = {}
+        for s, g in grouping:
+            if s in shared:
+                by.setdefault(g, set()).add(s)
+        return {frozenset(p) for members in by.values() for p in combinations(sorted(members), 2)}
+
+    p1, p2 = together(first), together(second)
+    assert (got["n_sequences"], got["pairs_first"], got["pairs_second"], got["pairs_both"]) == (
+        len(shared),
+        len(p1),
+        len(p2),
+        len(p1 & p2),
+    )
+    assert got["precision"] == len(p1 & p2) / len(p1)
+    assert got["recall"] == len(p1 & p2) / len(p2)
