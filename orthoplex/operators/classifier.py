@@ -71,6 +71,7 @@ def candidate_features(hits: DataFrame) -> DataFrame:
             F.greatest("query_id", "subject_id").alias("sequence_id_b"),
             (F.col("query_id") < F.col("subject_id")).alias("_forward"),
             _score(F.col("_best.evalue_exp"), F.col("_best.evalue_mant")).alias("_score"),
+            F.col("_best.evalue_exp").alias("_exp"),
             "_identity",
             "_match",
             F.log1p("_hits").alias("_log_hits"),
@@ -83,6 +84,7 @@ def candidate_features(hits: DataFrame) -> DataFrame:
             "sequence_id_a",
             "sequence_id_b",
             F.col("_score").alias(f"score_{suffix}"),
+            F.col("_exp").alias(f"best_exp_{suffix}"),
             F.col("_identity").alias(f"identity_{suffix}"),
             F.col("_match").alias(f"match_{suffix}"),
             F.col("_log_hits").alias(f"log_hits_{suffix}"),
@@ -115,13 +117,14 @@ class ClassifierResult:
 
 
 def fit_ortholog_classifier(
-    hits: DataFrame, curated: DataFrame, holdout_every: int = 5, seed: int = 7
+    hits: DataFrame, curated: DataFrame, holdout_every: int = 5
 ) -> ClassifierResult:
     """Fit on labels whose records are not held out; score every candidate.
 
     Label records with ``pair_id`` divisible by ``holdout_every`` are never
     trained on; the labelled candidates they name measure the area under the
-    ROC curve, next to that of ranking by the mean best-e-value score.
+    ROC curve, next to that of ranking by -(x1 + x2) / 2, x1 and x2 the best
+    exponents of the two directions.
     """
     features = candidate_features(hits).checkpoint()
     labels = clean_labels(curated).select(
@@ -144,8 +147,9 @@ def fit_ortholog_classifier(
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     scored_test = model.transform(test)
     held_out_auc = evaluator.evaluate(scored_test, {evaluator.rawPredictionCol: "rawPrediction"})
+    baseline = -(F.col("best_exp_ab") + F.col("best_exp_ba")).cast("double") / 2
     baseline_auc = evaluator.evaluate(
-        test.select("label", F.col("score_mean").alias("rawPrediction")),
+        test.select("label", baseline.alias("rawPrediction")),
         {evaluator.rawPredictionCol: "rawPrediction"},
     )
     scored = model.transform(features).select(
