@@ -1,10 +1,12 @@
 """Hand-worked pair inference over a 26-hit table (all ids and values made up)."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from orthoplex.operators.hits import repair_zero_evalues
-from orthoplex.plans.pairs import infer_pair_tables
+from orthoplex.plans.pairs import PairInference, infer_pair_tables
 from orthoplex.sources.hits import valid_hits
 
 from helpers import hits_df
@@ -40,7 +42,8 @@ GOLDEN_HITS = """
 
 
 def _tables(spark, text=GOLDEN_HITS):
-    return infer_pair_tables(repair_zero_evalues(valid_hits(hits_df(spark, text))))
+    """The four tables from the staged job, which writes each stage once."""
+    return PairInference(spark, hits_df(spark, text), tempfile.mkdtemp(prefix="orthoplex-golden-")).run()
 
 
 def _scores(df, taxa=("taxon_id_a", "taxon_id_b")):
@@ -126,6 +129,7 @@ def test_pair_laws(golden):
 
 
 def test_row_order_and_partitioning_do_not_matter(spark, golden):
+    # The one-plan form over shuffled, repartitioned input gives the staged job's pairs.
     shuffled = "\n".join(reversed(GOLDEN_HITS.strip().splitlines()))
     hits = hits_df(spark, shuffled).repartition(7)
     t = infer_pair_tables(repair_zero_evalues(valid_hits(hits)))
