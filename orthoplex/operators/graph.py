@@ -32,48 +32,48 @@ def pair_edges(rows: DataFrame) -> DataFrame:
     return fwd.unionByName(bwd)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(vertex, label)`` with label the least vertex of its component.
 
-    Min-label propagation with pointer jumping: each round every vertex takes
-    the least label among itself and its neighbours, then jumps to the label
-    of that label. Jumping halves label chains, so the rounds grow with the
-    logarithm of the component diameter on chain-like graphs instead of the
-    diameter itself. Rounds stop when no label changes.
+    Every round turns the graph into flatter stars around lesser vertices, first for each
+    vertex's greater neighbours, then for its lesser ones. Links merge on the way, so the
+    table shrinks, and no step gathers a component in one place. Rounds stop when the
+    links stay as they are, and an error is raised if they do not within ``max_rounds``.
     """
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = (
-        links.select(F.col("src").alias("vertex"))
-        .distinct()
-        .select("vertex", F.col("vertex").alias("label"))
-        .checkpoint()
-    )
+    ends = edges.where(F.col("src") != F.col("dst"))
+    links = ends.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct()
+    before = None
     for _ in range(max_rounds):
-        from_neighbours = links.join(labels.withColumnRenamed("vertex", "dst"), "dst").select(
-            F.col("src").alias("vertex"), "label"
-        )
-        proposed = (
-            labels.unionByName(from_neighbours).groupBy("vertex").agg(F.min("label").alias("label"))
-        )
-        jumped = (
-            proposed.join(
-                proposed.select(F.col("vertex").alias("label"), F.col("label").alias("_up")), "label", "left"
+        links = _join_lesser(_join_greater(links)).checkpoint()
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == before:
+            centres = links.select(F.col("low").alias("vertex")).distinct()
+            return links.select(F.col("high").alias("vertex"), F.col("low").alias("label")).unionByName(
+                centres.withColumn("label", F.col("vertex"))
             )
-            .select("vertex", F.least(F.col("label"), F.coalesce("_up", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
+        before = state
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
+def _join_greater(links: DataFrame) -> DataFrame:
+    """Link every vertex's greater neighbours to the least vertex around it, itself included."""
+    lesser = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("_centre"))
+    return (
+        links.join(lesser, "low", "left").select("high", F.coalesce("_centre", "low").alias("low")).distinct()
+    )
+
+
+def _join_lesser(links: DataFrame) -> DataFrame:
+    """Link every vertex and its lesser neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("_centre"))
+    lesser = links.join(least, "high").where(F.col("low") != F.col("_centre"))
+    return (
+        lesser.select(F.col("low").alias("high"), F.col("_centre").alias("low"))
+        .unionByName(least.select("high", F.col("_centre").alias("low")))
+        .distinct()
+    )
+
+
 def component_table(labels: DataFrame) -> DataFrame:
     """``(sequence_id, component_id, component_size)`` from vertex labels."""
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
