@@ -2,7 +2,7 @@
 
 Texts with equal shingle sets are one from the start. Two different sets that reach the
 threshold differ in few shingles, so when the hash range is cut into one part more than
-that, they agree on a whole part. The parts' checksums are keys, and sets that share keys
+that, they agree on a whole part, and mostly on a third of them. The checksums of parts are keys, and sets that share keys
 form families, which are small. A signature tree compares the sets of a family: its nodes
 hold the union of the bitmaps below them and the range of their sizes, and pairs of nodes
 are followed down only while their sets could still overlap enough.
@@ -26,6 +26,9 @@ WORDS = 3
 PERCENT = 90
 # A size class ends at this multiple of its start.
 CLASS_GROWTH = 1.5
+# Parts that give keys. Sets with as many parts at most share one for sure; of more parts, linked
+# sets agree on each with odds of 0.37 or better, and on none of these with odds below 3e-10.
+MOST_KEYS = 48
 # Shingles on one page of a family; a set counts as PAGE_LEAST at least.
 PAGE_SHINGLES = 400_000
 PAGE_LEAST = 400
@@ -90,8 +93,8 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
             continue  # sets of this size link only when equal
         values = shingles
         for turn in range(2):
-            edges = (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64)
-            cuts = np.concatenate([[0], np.searchsorted(values, edges), [size]])
+            edges = (np.arange(1, min(parts, MOST_KEYS + 1)) * (2.0**64 / parts)).astype(np.uint64)
+            cuts = np.concatenate([[0], np.searchsorted(values, edges), [size] * (parts <= MOST_KEYS)]).astype(np.int64)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values), dtype=np.uint64)])
             full = cuts[1:] > cuts[:-1]
             tag = np.uint64(2 * label + turn)
@@ -196,7 +199,8 @@ def families(sets: DataFrame) -> DataFrame:
     # Each set is tied to the one before it under the same key, so a frequent key stays linear.
     before = F.lag("set_id").over(Window.partitionBy("key").orderBy("set_id"))
     ties = keyed.select(F.col("set_id").alias("src"), before.alias("dst")).where("dst is not null and src != dst")
-    return connected_components(ties.distinct()).select(F.col("vertex").alias("set_id"), F.col("label").alias("family"))
+    ties = staged(ties.distinct(), "shingle_ties")
+    return connected_components(ties).select(F.col("vertex").alias("set_id"), F.col("label").alias("family"))
 
 
 def family_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -217,7 +221,8 @@ def family_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     )
     meetings = meetings.select("family", F.col("low.page").alias("low_page"), F.col("high.page").alias("high_page"))
     seats = meetings.withColumn("page", F.explode(F.array_distinct(F.array("low_page", "high_page"))))
-    members = placed.join(docs.select(F.col("doc_id").alias("_doc"), "text"), F.col("_id").eqNullSafe(F.col("_doc")))
+    # Families grow with the documents, so both sides are shuffled at every size.
+    members = placed.hint("merge").join(docs.select(F.col("doc_id").alias("_doc"), "text"), F.col("_id").eqNullSafe(F.col("_doc")))
 
     def link(group: pa.Table) -> pa.Table:
         shingles_of = Shingler(words)

@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,10 +21,35 @@ MOST_WORDS = 1_000_000
 
 # A word with the one space before it, or a run of white space that no word takes.
 SPACED_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+").findall
-# Ways to split a text, by tokenizer: one keeps white space, the other drops it.
-SPLITS: dict[str, Callable[[str], list[str]]] = {"byte_bpe_50k.json": SPACED_WORDS, "word_bpe_49k.json": str.split}
-# Texts that may hold special tokens, or separators that only Python takes for white space, are encoded whole.
-WHOLE = re.compile(r"<\||[\x1c-\x1f]").search
+# The pieces of a word within which a tokenizer merges, for words of printable ASCII characters.
+SPACED_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+| ").findall
+LOWER_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+
+
+def lower_pieces(word: str) -> list[str]:
+    return LOWER_PIECES(word.lower())
+
+
+# How each tokenizer splits texts into words and words into pieces: one keeps white space, the other drops it.
+SPLITS: dict[str, tuple[Callable[[str], list[str]], Callable[[str], list[str]]]] = {
+    "byte_bpe_50k.json": (SPACED_WORDS, SPACED_PIECES),
+    "word_bpe_49k.json": (str.split, lower_pieces),
+}
+# Byte-level vocabularies write a space as this letter.
+SPACE = "\u0120"
+
+
+def encoded_whole(text: str) -> bool:
+    """True for texts that may hold special tokens, or separators that only Python takes for white space."""
+    return any(mark in text for mark in ("<|", "\x1c", "\x1d", "\x1e", "\x1f"))
+
+
+class Places(dict):
+    """Gives every new key the next number."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = place = len(self)
+        return place
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,19 +63,31 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.split = SPLITS[os.path.basename(path)]
+        self.model = self.tokenizer.model
+        self.words, self.pieces = SPLITS[os.path.basename(path)]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Places()
+        self.piece_ids: dict[str, tuple[int, ...]] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def word_ids(self, word: str) -> list[int]:
+        ids: list[int] = []
+        for piece in self.pieces(word):
+            if piece not in self.piece_ids:
+                self.piece_ids[piece] = tuple(t.id for t in self.model.tokenize(piece.replace(" ", SPACE)))
+            ids += self.piece_ids[piece]
+        return ids
+
     def learn(self, words: list[str]) -> None:
-        """Add unseen words; the ids of all words lie end to end."""
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Add the ids of new words; those of all words lie end to end."""
+        plain = [w.isascii() and w.isprintable() for w in words]
+        others = self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)
+        rest = iter(others)
+        new = [self.word_ids(w) if p else next(rest).ids for w, p in zip(words, plain)]
         ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
         self.ends = np.concatenate([self.ends, ends])
 
@@ -58,19 +95,22 @@ class WordEncoder:
         """Ids of each text as unsigned 32-bit integers; a NULL text has none."""
         if len(self.known) > MOST_WORDS:
             self.forget()
-        words = [self.split(t) if t and not WHOLE(t) else [] for t in texts]
+        whole = [i for i, t in enumerate(texts) if t and encoded_whole(t)]
+        words = [self.words(t) if t else [] for t in texts]
+        for i in whole:
+            words[i] = []
         flat = list(chain.from_iterable(words))
-        if new := list(dict.fromkeys(w for w in flat if w not in self.known)):
-            self.learn(new)
+        before = len(self.known)
         at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        if len(self.known) > before:
+            self.learn(list(islice(self.known, before, None)))
         lengths = self.ends[at + 1] - self.ends[at]
         stops = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(self.ends[at] - stops[:-1], lengths) + np.arange(stops[-1])]
         cuts = stops[np.cumsum([0, *map(len, words)])]
         found = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        for i, text in enumerate(texts):
-            if text and WHOLE(text):
-                found[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        for i in whole:
+            found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
         return found
 
 
