@@ -92,7 +92,7 @@ def markov_clusters(
     edges: DataFrame,
     inflation: float = 2.0,
     prune_below: float = 1e-3,
-    max_rounds: int = 30,
+    max_rounds: int = 100,
     tolerance: float = 1e-3,
 ) -> DataFrame:
     """Markov clustering of a weighted undirected graph: ``(vertex, cluster_id)``.
@@ -101,8 +101,9 @@ def markov_clusters(
     vertex, self-loops weighted by the column's heaviest edge, and columns
     normalized to sum 1. Each round expands (sparse matrix square: a join on
     the shared index and a sum per cell), inflates (entrywise power, then
-    column normalization) and drops entries below ``prune_below``, as Markov
-    clustering prescribes. Rounds stop when no entry moves by more than
+    column normalization) and drops entries below ``prune_below`` times the heaviest of their
+    column, so that the equal entries of a large family all stay. An error is raised when
+    the rounds run out. Rounds stop when no entry moves by more than
     ``tolerance``: past that point a column split evenly between two
     attractors only drifts apart by rounding, doubling each round. Clusters are the connected components of the final matrix,
     named by their least vertex; every vertex of the input lands in one.
@@ -119,8 +120,10 @@ def markov_clusters(
         left = m.select(F.col("src"), F.col("dst").alias("_mid"), F.col("weight").alias("_a"))
         right = m.select(F.col("src").alias("_mid"), F.col("dst"), F.col("weight").alias("_b"))
         expanded = left.join(right, "_mid").groupBy("src", "dst").agg(F.sum(F.col("_a") * F.col("_b")).alias("weight"))
-        inflated = _normalize_columns(expanded.select("src", "dst", F.pow("weight", inflation).alias("weight")))
-        pruned = _normalize_columns(inflated.where(F.col("weight") >= prune_below)).checkpoint()
+        inflated = expanded.select("src", "dst", F.pow("weight", inflation).alias("weight"))
+        heaviest = inflated.groupBy("dst").agg(F.max("weight").alias("_most"))
+        kept = inflated.join(heaviest, "dst").where(F.col("weight") >= prune_below * F.col("_most"))
+        pruned = _normalize_columns(kept.select("src", "dst", "weight")).checkpoint()
         moved = (
             pruned.join(m.withColumnRenamed("weight", "_old"), ["src", "dst"], "full_outer")
             .where(F.abs(F.coalesce("weight", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0))) > tolerance)
@@ -130,6 +133,8 @@ def markov_clusters(
         m = pruned
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"clusters did not settle in {max_rounds} rounds")
     attractor_edges = m.select("src", "dst", "weight").unionByName(
         m.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoplex.functions.evalue import is_significant
-from orthoplex.functions.joins import broadcast_if_small
 from orthoplex.operators.hits import best_inter_taxon_score
 from orthoplex.operators.reciprocal import reciprocal_join
 from orthoplex.schemas import DEFAULT_CUTOFFS, Cutoffs
@@ -94,11 +93,10 @@ def inparalog_avg_score(taxon_avg: DataFrame, anchored_avg: DataFrame) -> DataFr
 def normalize_inparalogs(inpairs: DataFrame, avg_score: DataFrame) -> DataFrame:
     """Divide each in-paralog score by its taxon's normalizing mean (NULL for 0).
 
-    The means have one row per species, so the join is a broadcast after a
-    size check and the pairs of a species with many in-paralogs are never
-    shuffled onto one task.
+    The means have one row per species. Adaptive execution broadcasts them when they
+    turn out small, and splits the partition of a species with many pairs otherwise.
     """
-    return inpairs.join(broadcast_if_small(avg_score), "taxon_id").select(
+    return inpairs.join(avg_score, "taxon_id").select(
         "sequence_id_a",
         "sequence_id_b",
         "taxon_id",

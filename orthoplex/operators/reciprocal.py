@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoplex.functions.evalue import pair_score
-from orthoplex.functions.joins import broadcast_if_small
 
 
 def reciprocal_join(directed: DataFrame, zero_mant: float, keep: list[str]) -> DataFrame:
@@ -21,22 +20,17 @@ def reciprocal_join(directed: DataFrame, zero_mant: float, keep: list[str]) -> D
     ``directed`` has ``query_id, subject_id, evalue_exp, evalue_mant`` plus the
     ``keep`` columns, which are taken from the a-to-b row. Self rows never pair.
     Rows are keyed by their unordered id pair; the a-to-b and b-to-a halves
-    are two filters of that keyed relation, joined on the key. The optimizer
-    pushes each filter below the exchange, so ``directed`` is read once per
-    half: pass a written (or cached) relation when it is expensive, as the
+    are two filters of that keyed relation, joined on the key. ``directed`` is read
+    once per half, and adaptive execution may split a skewed partition of the join: pass a written (or cached) relation when it is expensive, as the
     staged pair job does.
     """
-    keyed = (
-        directed.where(F.col("query_id") != F.col("subject_id"))
-        .select(
-            F.least("query_id", "subject_id").alias("sequence_id_a"),
-            F.greatest("query_id", "subject_id").alias("sequence_id_b"),
-            (F.col("query_id") < F.col("subject_id")).alias("_forward"),
-            *keep,
-            "evalue_exp",
-            "evalue_mant",
-        )
-        .repartition("sequence_id_a", "sequence_id_b")
+    keyed = directed.where(F.col("query_id") != F.col("subject_id")).select(
+        F.least("query_id", "subject_id").alias("sequence_id_a"),
+        F.greatest("query_id", "subject_id").alias("sequence_id_b"),
+        (F.col("query_id") < F.col("subject_id")).alias("_forward"),
+        *keep,
+        "evalue_exp",
+        "evalue_mant",
     )
     fwd = keyed.where(F.col("_forward")).select(
         "sequence_id_a",
@@ -69,8 +63,7 @@ def taxon_pair_avg_score(pairs: DataFrame) -> DataFrame:
     """Mean score per unordered taxon pair; repeated rows weight the mean.
 
     The result has one row per taxon pair that shares a pair, which grows with
-    the square of the number of species, so it is an ordinary aggregate;
-    joins that use it broadcast it only after checking its size.
+    the square of the number of species, so it is an ordinary aggregate.
     """
     return (
         taxon_pair_scores(pairs)
@@ -83,10 +76,10 @@ def normalize_by_taxon_pair(pairs: DataFrame) -> DataFrame:
     """Divide each pair's score by the mean of its unordered taxon pair.
 
     A mean of 0 gives a NULL normalized score instead of a division error.
-    The means are broadcast when a size check allows (one row per taxon pair
-    that shares pairs); otherwise the join shuffles on the taxon pair.
+    Adaptive execution broadcasts the means when they turn out small; otherwise the
+    join shuffles on the taxon pair and splits partitions that are skewed.
     """
-    avg = broadcast_if_small(taxon_pair_avg_score(pairs))
+    avg = taxon_pair_avg_score(pairs)
     keyed = pairs.withColumn("smaller_tax_id", F.least("taxon_id_a", "taxon_id_b")).withColumn(
         "bigger_tax_id", F.greatest("taxon_id_a", "taxon_id_b")
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orthoplex.functions.joins import broadcast_if_small
 
 
 def chosen_runs(runs: DataFrame) -> DataFrame:
@@ -33,11 +32,10 @@ def chosen_runs(runs: DataFrame) -> DataFrame:
 def latest_run_hits(hits: DataFrame, runs: DataFrame) -> DataFrame:
     """Hits of each species' chosen run; species without run records keep all hits.
 
-    The chosen runs have one row per species and are broadcast after a size
-    check, so the hits of a species holding a large share of all rows are
-    filtered where they are read instead of being shuffled onto one task.
+    The chosen runs have one row per species. Adaptive execution broadcasts them when
+    they turn out small, and splits the partition of a species with many hits otherwise.
     """
-    chosen = broadcast_if_small(chosen_runs(runs))
+    chosen = chosen_runs(runs)
     return (
         hits.join(chosen, "query_taxon_id", "left")
         .where(F.col("chosen_run_id").isNull() | (F.col("run_id") == F.col("chosen_run_id")))

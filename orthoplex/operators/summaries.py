@@ -45,13 +45,14 @@ def pair_counts_by_taxon_pair(rows: DataFrame) -> DataFrame:
 
 def pair_count_rollup(rows: DataFrame) -> DataFrame:
     """Pair rows counted per (kind, taxon_id_a), per kind, and in total."""
-    rolled = (
-        pair_kinds_only(rows)
-        .rollup("kind", "taxon_id_a")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.grouping_id().alias("_gid"))
-    )
-    level = F.when(F.col("_gid") == 0, "taxon").when(F.col("_gid") == 1, "kind").otherwise("all")
-    return rolled.select(level.alias("level"), "kind", "taxon_id_a", "n_rows")
+    counts = pair_kinds_only(rows).groupBy("kind", "taxon_id_a").agg(F.count(F.lit(1)).alias("n_rows"))
+    n_rows = F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows")
+    no_taxon = F.lit(None).cast("bigint").alias("taxon_id_a")
+    taxa = counts.select(F.lit("taxon").alias("level"), "kind", "taxon_id_a", "n_rows")
+    kinds = counts.groupBy("kind").agg(n_rows).select(F.lit("kind").alias("level"), "kind", no_taxon, "n_rows")
+    # A total without groups has its row even when there are no pairs.
+    total = counts.agg(n_rows).select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("kind"), no_taxon, "n_rows")
+    return taxa.unionByName(kinds).unionByName(total)
 
 
 def taxon_hit_summary(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

@@ -18,9 +18,10 @@ from orthoplex.operators import hits as hp
 from orthoplex.operators import inparalogs as ip
 from orthoplex.operators import orthologs as orth
 from orthoplex.operators.reciprocal import symmetric_edges as both_directions
+from orthoplex.plans.closures import file_fingerprint
 from orthoplex.plans.pairs import PairInference, pair_rows
 from orthoplex.plans.tables import load_hits, table_path
-from orthoplex.schemas import INPARALOG, ORTHOLOG
+from orthoplex.schemas import DEFAULT_CUTOFFS, INPARALOG, ORTHOLOG, Cutoffs
 from orthoplex.session import new_job_dir, stable_job_dir
 from orthoplex.sources import hits as hit_source
 
@@ -208,19 +209,17 @@ def infer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_pair_inference(spark, load_hits(spark, tables_dir), new_job_dir(spark, "infer_pairs"))
 
 
-def resumable_job_key(tables_dir: str, hits: DataFrame) -> str:
-    """A key that finds the same job folder for the same input files."""
-    files = sorted(hits.inputFiles())
-    digest = hashlib.sha256("\n".join([table_path(tables_dir, "hits"), *files]).encode()).hexdigest()
-    return digest[:24]
+def resumable_job_key(spark: SparkSession, hits_path: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> str:
+    """A key that finds the same job folder for the same cutoffs and unchanged input files."""
+    return hashlib.sha256(f"{file_fingerprint(spark, hits_path)}|{cutoffs}".encode()).hexdigest()[:24]
 
 
 def infer_pairs_resumable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair inference that resumes a stopped run of the same input.
 
-    The job folder is derived from the input files, so calling this again
-    after a stop skips the stages that were completely written.
+    The job folder is derived from the input files, their sizes and modification times, so
+    calling this again after a stop skips the stages that were completely written.
     """
     hits = load_hits(spark, tables_dir)
-    job_dir = stable_job_dir(spark, "infer_pairs_resumable", resumable_job_key(tables_dir, hits))
+    job_dir = stable_job_dir(spark, "infer_pairs_resumable", resumable_job_key(spark, table_path(tables_dir, "hits")))
     return run_pair_inference(spark, hits, job_dir, resume=True)

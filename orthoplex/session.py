@@ -64,5 +64,10 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable_job_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A folder for ``job`` that the same ``key`` finds again after a restart."""
-    return f"{shared_root(spark)}/{job}/{key}"
+    """A folder for ``job`` that the same ``key`` finds again, also from a later application.
+
+    Spark's own checkpoint folder has a new name in each application, so the folder lies
+    directly under the configured one.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_root(spark)
+    return f"{configured.rstrip('/')}/{job}/{key}"

@@ -1,102 +1,49 @@
-"""A stored hit table that merges arriving batches by search run.
+"""A stored hit table that takes in arriving batches and shows each species' chosen run.
 
-Layout under the store folder:
+Every batch is a folder of its own, ``batches/batch=<key>``, and merging only adds one.
+Rows of all runs stay, since a run that is still going may become the chosen one later;
+readers see the rows of the runs chosen by the run records that they bring. A newer chosen
+run thus replaces the rows of older or failed runs at once, whatever the order in which their
+rows arrived.
 
-* ``versions/version=<batch key>/query_taxon_id=<species>/``: the complete
-  rows of each species that a merge rewrote, written once per batch key.
-* ``manifest``: one row per (species, version, sequence number); a species'
-  current rows are those of its latest version.
-
-A merge rewrites only the species present in its batch (copy-on-write per
-species): their current rows that still belong to the species' chosen run,
-plus the batch rows of that run. Rows of a superseded run disappear from the
-current version; nothing is deleted in place, so readers never see a half
-replaced species. Each batch key is merged at most once: replaying a batch
-whose key is already in the manifest changes nothing, and a merge stopped
-before its manifest rows were written is redone from scratch.
+A batch counts once its write has committed, which Spark marks in its folder. A merge that
+was stopped before is written anew, and replaying a merged batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from orthoplex.operators.runs import chosen_runs
+from orthoplex.operators.runs import latest_run_hits
 from orthoplex.schemas import HIT_COLUMNS, HITS_SCHEMA
 
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("query_taxon_id", T.LongType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("seq", T.LongType()),
-    ]
-)
-
 
 class HitStore:
-    """A hit table keyed by query species, kept to each species' chosen run."""
+    """A hit table under ``root``, kept by batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.root}/manifest")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _MANIFEST_SCHEMA)
-
-    def merged_keys(self) -> set[str]:
-        """Batch keys already merged (a short list of names, one per batch)."""
-        return {r["version"] for r in self._manifest().select("version").distinct().collect()}
-
-    def read(self) -> DataFrame:
-        """The current rows: each species' latest version."""
-        manifest = self._manifest()
-        current = manifest.groupBy("query_taxon_id").agg(F.max_by("version", "seq").alias("version"))
-        schema = T.StructType(
-            [f for f in HITS_SCHEMA.fields if f.name != "query_taxon_id"]
-            + [T.StructField("version", T.StringType()), T.StructField("query_taxon_id", T.LongType())]
-        )
-        try:
-            data = (
-                self.spark.read.schema(schema)
-                .option("basePath", f"{self.root}/versions")
-                .parquet(f"{self.root}/versions/version=*")
-            )
-        except AnalysisException:
+    def _committed(self, pattern: str) -> list[str]:
+        """Folders of the committed batches whose key matches a glob pattern."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batches/batch={pattern}/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [status.getPath().getParent().toString() for status in fs.globStatus(marker) or []]
+
+    def read(self, runs: DataFrame) -> DataFrame:
+        """Stored rows of each species' chosen run; species without run records keep every row."""
+        folders = self._committed("*")
+        if not folders:
             return self.spark.createDataFrame([], HITS_SCHEMA)
-        return data.join(current, ["query_taxon_id", "version"], "left_semi").select(*HIT_COLUMNS)
+        return latest_run_hits(self.spark.read.schema(HITS_SCHEMA).parquet(*folders), runs)
 
-    def merge(self, batch_key: str, batch: DataFrame, runs: DataFrame) -> bool:
-        """Merge ``batch`` under ``batch_key``; False if that key was merged before.
-
-        Species without any run record keep every row, as there is no run to
-        choose between.
-        """
-        if "=" in batch_key or "/" in batch_key:
-            raise ValueError(f"batch key {batch_key!r} may not contain '=' or '/'")
-        if batch_key in self.merged_keys():
+    def merge(self, batch_key: str, batch: DataFrame) -> bool:
+        """Store ``batch`` under ``batch_key``; False if that key was merged before."""
+        if not batch_key.replace("-", "").replace("_", "").isalnum():
+            raise ValueError(f"batch key {batch_key!r} may hold letters, digits, '-' and '_' only")
+        if self._committed(batch_key):
             return False
-        chosen = chosen_runs(runs)
-        species = batch.select("query_taxon_id").distinct()
-        stored = self.read().join(species, "query_taxon_id", "left_semi")
-
-        def keep_chosen(df: DataFrame) -> DataFrame:
-            return (
-                df.join(chosen, "query_taxon_id", "left")
-                .where(F.col("chosen_run_id").isNull() | (F.col("run_id") == F.col("chosen_run_id")))
-                .select(*HIT_COLUMNS)
-            )
-
-        content = keep_chosen(stored).unionByName(keep_chosen(batch.select(*HIT_COLUMNS)))
-        version_dir = f"{self.root}/versions/version={batch_key}"
-        content.write.mode("overwrite").partitionBy("query_taxon_id").parquet(version_dir)
-        seq = self._manifest().agg(F.max("seq")).first()[0]
-        next_seq = 0 if seq is None else seq + 1
-        species.select(
-            "query_taxon_id", F.lit(batch_key).alias("version"), F.lit(next_seq).cast("bigint").alias("seq")
-        ).coalesce(1).write.mode("append").json(f"{self.root}/manifest")
+        batch.select(*HIT_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch_key}")
         return True

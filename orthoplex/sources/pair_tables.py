@@ -43,13 +43,23 @@ _INPARA = T.StructType(
 )
 TABLE_SCHEMAS = {ORTHOLOG: _PAIR, BETTER_HIT: _BETTER, INPARALOG: _INPARA, COORTHOLOG: _PAIR}
 
-_CSV = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+_CSV = {
+    "sep": "\t",
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# A field may hold a line break, so one task reads each file whole; this bounds its work.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_table(df: DataFrame, path: str, kind: str) -> None:
     """Write one pair table of ``kind`` as a headed tab-separated folder."""
     cols = TABLE_SCHEMAS[kind].fieldNames()
-    df.select(*cols).write.options(**_CSV).mode("errorifexists").csv(path)
+    df.select(*cols).write.options(**_CSV, maxRecordsPerFile=ROWS_PER_FILE).mode("errorifexists").csv(path)
 
 
 def write_tables(tables, prefix: str) -> None:

@@ -64,10 +64,10 @@ def test_hit_store_replay_changes_nothing(spark, small, scratch):
     runs = load_search_runs(spark, small)
     store = HitStore(spark, f"{scratch}/store")
     halves = [hits.where(F.col("reported_at") < "2026-06-01"), hits.where(F.col("reported_at") >= "2026-06-01")]
-    assert store.merge("b1", halves[0], runs)
-    assert store.merge("b2", halves[1], runs)
-    assert not store.merge("b1", halves[0], runs)
-    assert bag(store.read().collect()) == bag(latest_run_hits(hits, runs).collect())
+    assert store.merge("b1", halves[0])
+    assert store.merge("b2", halves[1])
+    assert not store.merge("b1", halves[0])
+    assert bag(store.read(runs).collect()) == bag(latest_run_hits(hits, runs).collect())
 
 
 def test_approx_distinct_queries_within_tolerance(spark, data_root):
@@ -183,3 +183,65 @@ def test_grouping_agreement_matches_pair_enumeration(spark):
     )
     assert got["precision"] == len(p1 & p2) / len(p1)
     assert got["recall"] == len(p1 & p2) / len(p2)
+
+
+def test_hit_store_keeps_rows_of_a_run_that_is_chosen_later(spark, small, scratch):
+    import datetime as dt
+
+    runs = load_search_runs(spark, small).limit(1).withColumn("query_taxon_id", F.lit(9).cast("bigint"))
+    runs = runs.withColumns({"run_id": F.lit(7).cast("bigint"), "status": F.lit("running"), "finished_at": F.lit(None).cast("timestamp")})
+    older = runs.withColumns({"run_id": F.lit(6).cast("bigint"), "status": F.lit("finished"), "finished_at": F.lit(dt.datetime(2026, 5, 2))})
+    hits = valid_hits(load_hits(spark, small)).limit(2).withColumns(
+        {"query_taxon_id": F.lit(9).cast("bigint"), "run_id": F.lit(7).cast("bigint")}
+    )
+    store = HitStore(spark, f"{scratch}/store")
+    store.merge("first", hits)
+    assert store.read(runs.unionByName(older)).count() == 0
+    store.merge("second", hits)
+    finished = runs.withColumns({"status": F.lit("finished"), "finished_at": F.lit(dt.datetime(2026, 6, 2))})
+    assert store.read(finished.unionByName(older)).count() == 4
+
+
+def test_markov_clustering_keeps_a_large_family_whole(spark):
+    from orthoplex.operators.graph import markov_clusters
+
+    clique = [(f"s{i:02}", f"s{j:02}", 1.0) for i in range(12) for j in range(12) if i != j]
+    edges = spark.createDataFrame(clique, "src string, dst string, weight double")
+    assert {r.cluster_id for r in markov_clusters(edges, prune_below=0.1).collect()} == {"s00"}
+    path = [("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 0.5), ("c", "b", 0.5)]
+    with pytest.raises(RuntimeError):
+        markov_clusters(spark.createDataFrame(path, "src string, dst string, weight double"), max_rounds=1)
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    from orthoplex.operators.graph import connected_components
+
+    chain = [(i, i + 1) for i in range(0, 200)]
+    hub = [(1000, i) for i in range(1001, 1200)]
+    labels = connected_components(spark.createDataFrame(chain + hub, "src long, dst long")).collect()
+    assert {(r.vertex, r.label) for r in labels} == {(i, 0) for i in range(201)} | {(i, 1000) for i in range(1000, 1200)}
+
+
+def test_pair_tables_keep_outer_white_space_tabs_and_quotes(spark, scratch):
+    from orthoplex.schemas import BETTER_HIT
+    from orthoplex.sources.pair_tables import read_table, write_table
+
+    rows = [("10|a ", ' 10|"b"', 10, -5, 1.5), ("10|\tc", "10|d\n", 10, -6, 0.1)]
+    table = spark.createDataFrame(rows, "query_id string, subject_id string, taxon_id long, evalue_exp int, evalue_mant double")
+    write_table(table, f"{scratch}/better", BETTER_HIT)
+    assert bag(read_table(spark, f"{scratch}/better", BETTER_HIT).collect()) == bag(rows)
+
+
+def test_resumable_job_sees_replaced_input(spark, small, scratch):
+    from orthoplex.plans.pair_jobs import infer_pairs, infer_pairs_resumable
+
+    hits = load_hits(spark, small)
+    hits.write.parquet(f"{scratch}/hits.parquet")
+    infer_pairs_resumable(spark, scratch)
+    hits.where("query_taxon_id % 2 = 0").write.mode("overwrite").parquet(f"{scratch}/hits.parquet")
+    assert bag(infer_pairs_resumable(spark, scratch).collect()) == bag(infer_pairs(spark, scratch).collect())
+
+
+def test_rollup_of_no_pairs_has_a_total(spark):
+    none = spark.createDataFrame([], "kind string, taxon_id_a long")
+    assert [tuple(r) for r in sm.pair_count_rollup(none).collect()] == [("all", None, None, 0)]
