@@ -34,7 +34,7 @@ def repair_zero_evalues(hits: DataFrame, min_exp: DataFrame | None = None) -> Da
     one_row = min_exp if min_exp is not None else min_nonzero_exponent(hits)
     base = one_row.select(F.col("min_evalue_exp").alias("_base"), F.lit(1).alias("_one"))
     with_base = hits.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one")
-    return _repair(with_base, F.col("_base"))
+    return _repair(with_base, F.col("_base")).select(*hits.columns)
 
 
 def repair_zero_evalues_with(hits: DataFrame, min_exp: int | None) -> DataFrame:
@@ -50,7 +50,7 @@ def _repair(hits: DataFrame, base) -> DataFrame:
     repaired = F.when(is_zero_evalue() & base.isNotNull(), (base - 1).cast("int")).otherwise(
         F.col("evalue_exp")
     )
-    return hits.withColumn("evalue_exp", repaired).select(*HIT_COLUMNS)
+    return hits.withColumn("evalue_exp", repaired)
 
 
 def inter_taxon_hits(hits: DataFrame) -> DataFrame:

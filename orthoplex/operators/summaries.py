@@ -113,6 +113,17 @@ def phylostrata_per_taxon(report: DataFrame, composition: DataFrame) -> DataFram
     )
 
 
+def _readable_members(members: DataFrame) -> DataFrame:
+    return members.where(F.col("taxon_id").isNotNull()).select("group_id", "sequence_id").distinct()
+
+
+def _pairs_in_groups(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``pairs`` with each group that holds both of their sequences."""
+    first = members.withColumnRenamed("sequence_id", "sequence_id_a")
+    second = members.withColumnRenamed("sequence_id", "sequence_id_b")
+    return pairs.join(first, "sequence_id_a").join(second, ["group_id", "sequence_id_b"], "left_semi")
+
+
 def group_pair_support(groups: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
     """Member pairs of each group that an inferred pair supports.
 
@@ -121,19 +132,10 @@ def group_pair_support(groups: DataFrame, members: DataFrame, rows: DataFrame) -
     holds the second. The work grows with the inferred pairs times the groups
     a sequence belongs to, never with the square of a group's size.
     """
-    distinct_members = members.where(F.col("taxon_id").isNotNull()).select("group_id", "sequence_id").distinct()
+    distinct_members = _readable_members(members)
     sizes = distinct_members.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n"))
     pairs = pair_kinds_only(rows).select("sequence_id_a", "sequence_id_b").distinct()
-    supported = (
-        pairs.join(distinct_members.withColumnRenamed("sequence_id", "sequence_id_a"), "sequence_id_a")
-        .join(
-            distinct_members.withColumnRenamed("sequence_id", "sequence_id_b"),
-            ["group_id", "sequence_id_b"],
-            "left_semi",
-        )
-        .groupBy("group_id")
-        .agg(F.count(F.lit(1)).alias("_supported"))
-    )
+    supported = _pairs_in_groups(pairs, distinct_members).groupBy("group_id").agg(F.count(F.lit(1)).alias("_supported"))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return (
         groups.select("group_id")
@@ -148,6 +150,21 @@ def group_pair_support(groups: DataFrame, members: DataFrame, rows: DataFrame) -
     )
 
 
+def group_pair_support_by_kind(groups: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Member pairs of each group that an ortholog, in-paralog or co-ortholog pair supports."""
+    pairs = pair_kinds_only(rows).select("kind", "sequence_id_a", "sequence_id_b").distinct()
+    counts = (
+        _pairs_in_groups(pairs, _readable_members(members))
+        .groupBy("group_id")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in PAIR_KINDS))
+    )
+    return (
+        groups.select("group_id")
+        .join(counts, "group_id", "left")
+        .select("group_id", *(F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in PAIR_KINDS))
+    )
+
+
 def approx_distinct_queries_per_taxon(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct query ids per query species."""
     return hits.groupBy("query_taxon_id").agg(

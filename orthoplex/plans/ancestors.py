@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orthoplex.operators import groups as g
 from orthoplex.operators.taxonomy import Closure, ancestor_closure, clean_taxonomy, taxon_lineage
+from orthoplex.session import written
 from orthoplex.sources.groups import read_groups
 
 
@@ -35,12 +36,21 @@ def prepare(
     panels: DataFrame,
     outlier_threshold: int | None = None,
     closure: Closure | None = None,
+    folder: str | None = None,
 ) -> AncestorInputs:
-    """Parse groups, count members and build the taxonomy closure."""
+    """Parse groups, count members and build the taxonomy closure.
+
+    With a ``folder``, the groups and their composition are written there, so that the many
+    steps that read them do not parse the lines again.
+    """
     groups = read_groups(lines)
+    if folder is not None:
+        groups = written(groups, f"{folder}/groups")
     composition = g.group_composition(g.group_members(groups))
     if outlier_threshold is not None:
         composition = g.drop_outlier_taxa(composition, outlier_threshold)
+    if folder is not None:
+        composition = written(composition, f"{folder}/composition")
     nodes = clean_taxonomy(taxonomy_rows).nodes
     if closure is None:
         closure = ancestor_closure(nodes)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orthoplex.operators import clades as cl
 from orthoplex.operators import groups as g
 from orthoplex.operators import taxonomy as tx
 from orthoplex.plans import ancestors as anc
@@ -43,6 +44,7 @@ def _inputs(spark: SparkSession, tables_dir: str, outlier_threshold: int | None
         load_clade_panels(spark, tables_dir),
         outlier_threshold,
         closure,
+        new_job_dir(spark, "parsed_groups"),
     )
 
 
@@ -136,6 +138,27 @@ def clade_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anc.ancestor_tables(_inputs(spark, tables_dir), MAX_DEPTH).panel
 
 
+def clade_marker_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every clade, the groups that nearly all of its species hold as a single copy."""
+    inputs = _inputs(spark, tables_dir)
+    lineage = tx.taxon_lineage(inputs.composition, inputs.nodes, inputs.closure, MAX_DEPTH)
+    return cl.clade_marker_groups(inputs.composition, lineage, inputs.nodes)
+
+
+def gene_gain_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups gained, lost and present at every clade of the species tree."""
+    inputs = _inputs(spark, tables_dir)
+    t = anc.ancestor_tables(inputs, MAX_DEPTH)
+    return cl.gene_gain_loss(t.lca, t.coverage, t.lineage, inputs.nodes, inputs.closure.ancestors)
+
+
+def ancestor_raising_species(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the one species that alone lifts the group's ancestor up the tree."""
+    inputs = _inputs(spark, tables_dir)
+    t = anc.ancestor_tables(inputs, MAX_DEPTH)
+    return cl.ancestor_raising_species(t.named, inputs.composition, t.coverage, t.lineage, inputs.closure.ancestors)
+
+
 def _written_report(spark: SparkSession, tables_dir: str, job: str, threshold: int | None) -> DataFrame:
     report = anc.ancestor_report(_inputs(spark, tables_dir, threshold), MAX_DEPTH)
     path = f"{new_job_dir(spark, job)}/report"

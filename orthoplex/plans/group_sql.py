@@ -267,3 +267,59 @@ WRITE_ANCESTOR_REPORT_SQL = with_steps(
     """,
     "report",
 )
+
+CLADE_MARKER_GROUPS_SQL = with_steps(
+    """
+    SELECT * FROM (
+      SELECT s.clade_id, n.tax_name AS clade_name, g.group_id, count(*) AS n_species,
+             count(*) FILTER (c.n_sequences = 1) AS n_single, count(*) FILTER (c.n_sequences > 1) AS n_multiple,
+             count(*) FILTER (c.n_sequences IS NULL) AS n_missing
+      FROM (SELECT taxon_id, ancestor_id AS clade_id FROM lineage) s
+      JOIN (SELECT DISTINCT group_id FROM composition) g ON true
+      LEFT JOIN composition c ON c.group_id = g.group_id AND c.taxon_id = s.taxon_id
+      JOIN nodes n ON n.tax_id = s.clade_id
+      GROUP BY ALL) m
+    WHERE n_species >= 4 AND n_single >= 0.9 * n_species
+    """,
+    "lineage",
+)
+GENE_GAIN_LOSS_SQL = with_steps(
+    """
+    , present AS (
+      SELECT DISTINCT v.group_id, v.clade_id, a.ancestor_id FROM coverage v
+      JOIN lca a ON a.group_id = v.group_id AND a.status = 'ok'
+      JOIN reach r ON r.tax_id = v.clade_id AND r.ancestor_id = a.ancestor_id)
+    SELECT n.tax_id AS clade_id, n.tax_name AS clade_name,
+           (SELECT count(*) FROM lineage l WHERE l.ancestor_id = n.tax_id) AS n_species,
+           (SELECT count(*) FROM present p WHERE p.clade_id = n.tax_id) AS n_present,
+           (SELECT count(*) FROM present p WHERE p.clade_id = n.tax_id AND p.ancestor_id = n.tax_id) AS n_gained,
+           (SELECT count(*) FROM present p JOIN steps s ON s.parent_id = p.clade_id
+            WHERE s.tax_id = n.tax_id AND NOT EXISTS (
+              SELECT 1 FROM present q WHERE q.group_id = p.group_id AND q.clade_id = n.tax_id)) AS n_lost
+    FROM nodes n WHERE n.tax_id IN (SELECT ancestor_id FROM lineage)
+    """,
+    "lca",
+    "reach",
+)
+# Leaves out each species in turn and looks for the nearest clade that holds all others.
+ANCESTOR_RAISING_SPECIES_SQL = with_steps(
+    """
+    SELECT s.*, CAST((SELECT count(*) FROM reach r WHERE r.tax_id = s.ancestor_without)
+                     - (SELECT count(*) FROM reach r WHERE r.tax_id = s.ancestor_id) AS INTEGER) AS n_levels
+    FROM (
+      SELECT a.group_id, c.taxon_id, c.n_sequences, a.ancestor_id,
+             (SELECT arg_min(l.ancestor_id, l.distance) FROM lineage l
+              WHERE l.taxon_id = (SELECT min(o.taxon_id) FROM composition o
+                                  WHERE o.group_id = c.group_id AND o.taxon_id <> c.taxon_id)
+                AND NOT EXISTS (
+                  SELECT 1 FROM composition o WHERE o.group_id = c.group_id AND o.taxon_id <> c.taxon_id
+                    AND NOT EXISTS (SELECT 1 FROM lineage k
+                                    WHERE k.taxon_id = o.taxon_id AND k.ancestor_id = l.ancestor_id)))
+               AS ancestor_without
+      FROM named a JOIN composition c ON c.group_id = a.group_id
+      WHERE a.status = 'ok' AND a.n_taxa >= 3) s
+    WHERE ancestor_without <> ancestor_id
+    """,
+    "named",
+    "reach",
+)

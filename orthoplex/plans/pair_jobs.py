@@ -198,10 +198,10 @@ def coorthologs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pair_inference(
-    spark: SparkSession, hits: DataFrame, job_dir: str, resume: bool = False
+    spark: SparkSession, hits: DataFrame, job_dir: str, resume: bool = False, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Run the staged inference into ``job_dir`` and return the stacked rows."""
-    return pair_rows(PairInference(spark, hits, job_dir, resume=resume).run())
+    return pair_rows(PairInference(spark, hits, job_dir, cutoffs, resume).run())
 
 
 def infer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

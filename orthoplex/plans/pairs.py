@@ -44,6 +44,19 @@ from orthoplex.schemas import (
 from orthoplex.sources.hits import invalid_hits, valid_hits
 
 
+# What pair inference reads of a hit. Valid hits are written once with these columns, so the
+# raw table is read twice in all: for them and for the quarantine.
+INFERENCE_COLUMNS = [
+    "query_id",
+    "subject_id",
+    "query_taxon_id",
+    "subject_taxon_id",
+    "evalue_mant",
+    "evalue_exp",
+    "percent_match",
+]
+
+
 @dataclass(frozen=True)
 class PairTables:
     """The four outputs of pair inference."""
@@ -114,11 +127,6 @@ def pair_rows(tables: PairTables) -> DataFrame:
     return orth.unionByName(better).unionByName(inpara).unionByName(coorth).select(*PAIR_ROW_COLUMNS)
 
 
-def lazy_pair_rows(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
-    """Stacked pair rows from raw hits (validated and repaired), as one plan."""
-    return pair_rows(infer_pair_tables(repair_zero_evalues(valid_hits(hits)), cutoffs))
-
-
 class StageLedger:
     """Completed stages of one job folder, recorded as empty marker files.
 
@@ -165,11 +173,13 @@ class PairInference:
     reads; asking for ``coorthologs`` therefore writes every stage. With
     ``resume=True`` a stage already recorded as complete is read instead of
     recomputed. ``stop_after`` raises :class:`StageStop` once the named stage
-    is written, which is how a stopped run is simulated.
+    is written, which is how a stopped run is simulated. ``given`` maps stages to
+    folders that another run over the same hits has written.
     """
 
     STAGES = (
         "quarantine",
+        "valid_hits",
         "zero_base",
         "best_hits",
         "ortholog_pairs",
@@ -191,13 +201,14 @@ class PairInference:
         cutoffs: Cutoffs = DEFAULT_CUTOFFS,
         resume: bool = False,
         stop_after: str | None = None,
+        given: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.hits = hits
         self.job_dir = job_dir
         self.cutoffs = cutoffs
         self.ledger = StageLedger(spark, job_dir)
-        self.done = self.ledger.completed() if resume else {}
+        self.done = dict(given or {}) | (self.ledger.completed() if resume else {})
         self.stop_after = stop_after
         self.computed: list[str] = []
         self._repaired: DataFrame | None = None
@@ -222,7 +233,7 @@ class PairInference:
     def repaired(self) -> DataFrame:
         """Valid hits with the zero repair applied as a literal exponent."""
         if self._repaired is None:
-            valid = valid_hits(self.hits)
+            valid = self._stage("valid_hits", lambda: valid_hits(self.hits).select(*INFERENCE_COLUMNS))
             base = self._stage("zero_base", lambda: min_nonzero_exponent(valid).coalesce(1)).first()
             self._repaired = repair_zero_evalues_with(valid, base["min_evalue_exp"] if base else None)
         return self._repaired

@@ -12,7 +12,7 @@ from orthoplex.operators import groups as g
 from orthoplex.operators import runs as rn
 from orthoplex.operators import summaries as sm
 from orthoplex.plans import ancestors as anc
-from orthoplex.plans.group_jobs import MAX_DEPTH, _inputs
+from orthoplex.plans.group_jobs import MAX_DEPTH, _groups, _inputs
 from orthoplex.plans.pair_jobs import _staged, _valid, run_pair_inference
 from orthoplex.plans.pairs import pair_rows
 from orthoplex.plans.tables import load_hits, load_search_runs
@@ -43,8 +43,14 @@ def sequences_without_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_pair_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _pair_rows(spark, tables_dir, "group_pair_support")
-    inputs = _inputs(spark, tables_dir)
-    return sm.group_pair_support(inputs.groups, g.group_members(inputs.groups), rows)
+    groups = _groups(spark, tables_dir)
+    return sm.group_pair_support(groups, g.group_members(groups), rows)
+
+
+def group_pair_support_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = _pair_rows(spark, tables_dir, "group_pair_support_by_kind")
+    groups = _groups(spark, tables_dir)
+    return sm.group_pair_support_by_kind(groups, g.group_members(groups), rows)
 
 
 def _report(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, anc.AncestorInputs]:

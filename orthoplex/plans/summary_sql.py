@@ -100,6 +100,23 @@ GROUP_PAIR_SUPPORT_SQL = _with(
     pair_sql.cte_list("pair_rows") + group_sql.cte_list("members"),
 )
 
+GROUP_PAIR_SUPPORT_BY_KIND_SQL = _with(
+    """
+    SELECT g.group_id, count(*) FILTER (p.kind = 'ortholog') AS n_ortholog,
+           count(*) FILTER (p.kind = 'inparalog') AS n_inparalog,
+           count(*) FILTER (p.kind = 'coortholog') AS n_coortholog
+    FROM groups g
+    LEFT JOIN (SELECT DISTINCT a.group_id, r.kind, r.sequence_id_a, r.sequence_id_b
+               FROM pair_rows r
+               JOIN members a ON a.sequence_id = r.sequence_id_a AND a.taxon_id IS NOT NULL
+               JOIN members b ON b.sequence_id = r.sequence_id_b AND b.taxon_id IS NOT NULL
+                             AND b.group_id = a.group_id) p
+      ON p.group_id = g.group_id
+    GROUP BY g.group_id
+    """,
+    pair_sql.cte_list("pair_rows") + group_sql.cte_list("members"),
+)
+
 GROUPS_PER_ANCESTOR_SQL = group_sql.with_steps(
     """
     SELECT ancestor_id, min(ancestor_name) AS ancestor_name, count(*) AS n_groups, sum(n_sequences) AS n_sequences

@@ -96,24 +96,6 @@ PAIR_ROWS_SCHEMA = T.StructType(
 )
 PAIR_ROW_COLUMNS = [f.name for f in PAIR_ROWS_SCHEMA.fields]
 
-PANEL_TYPE = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("clade_id", T.LongType()),
-            T.StructField("clade_name", T.StringType()),
-            T.StructField("n_taxa_under", T.LongType()),
-        ]
-    )
-)
-COMPOSITION_TYPE = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("taxon_id", T.LongType()),
-            T.StructField("n_sequences", T.LongType()),
-        ]
-    )
-)
-
 ORTHOLOG = "ortholog"
 BETTER_HIT = "betterhit"
 INPARALOG = "inparalog"

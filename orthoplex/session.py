@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library relies on: adaptive execution re-plans joins
 # from runtime sizes (broadcast only when the measured side is small) and
@@ -63,6 +63,12 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and return what was written, so later reads do not derive it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_job_dir(spark: SparkSession, job: str, key: str) -> str:
     """A folder for ``job`` that the same ``key`` finds again, also from a later application.
 

@@ -34,15 +34,33 @@ def read_hits_table(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, HITS_SCHEMA)
 
 
-def read_hits_tsv(spark: SparkSession, path: str) -> DataFrame:
+def _unescaped(field: Column) -> Column:
+    """Undo backslash escapes; pairs of backslashes are set apart first, so none is read twice."""
+
+    def plain(part: Column) -> Column:
+        for code, char in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            part = F.replace(part, F.lit(code), F.lit(char))
+        return part
+
+    text = F.array_join(F.transform(F.split(field, r"\\\\"), plain), "\\")
+    return F.when(field != r"\N", text)
+
+
+def read_hits_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless tab-separated hits, eight columns named by position.
 
-    ``run_id`` and ``reported_at`` are absent from such files and read as NULL.
-    Malformed numbers fail the read instead of turning into NULLs.
+    Inside a field ``\\t``, ``\\n``, ``\\r`` and ``\\\\`` stand for a tab, line breaks and a backslash,
+    and a field of ``\\N`` is NULL, as database copy tools write text. One line is always one row,
+    so large files are read in parallel. A missing or unreadable number is NULL, which validation then
+    rejects where the column matters. ``run_id`` and ``reported_at`` are not in such files and are NULL.
     """
-    df = spark.read.schema(HITS_TSV_SCHEMA).csv(path, sep="\t", comment="#", mode="FAILFAST")
-    return df.select(
-        *HITS_TSV_SCHEMA.fieldNames(),
+    fields = F.split("value", "\t")
+    columns = [
+        _unescaped(F.get(fields, i)).try_cast(field.dataType).alias(field.name)
+        for i, field in enumerate(HITS_TSV_SCHEMA.fields)
+    ]
+    return spark.read.text(path, lineSep="\n").select(
+        *columns,
         F.lit(None).cast("bigint").alias("run_id"),
         F.lit(None).cast("timestamp").alias("reported_at"),
     )
@@ -97,11 +115,6 @@ def invalid_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def split_valid_invalid(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both halves of the validation, sharing one reason expression."""
-    return valid_hits(hits), invalid_hits(hits)
-
-
 def write_quarantine(invalid: DataFrame, path: str) -> None:
     """Write rejected rows with their reasons as Parquet."""
     invalid.write.mode("errorifexists").parquet(path)
