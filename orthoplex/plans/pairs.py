@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from orthoplex.operators import coorthologs as co
 from orthoplex.operators import inparalogs as ip
 from orthoplex.operators.coorthologs import coorthologs_from_pairs
-from orthoplex.operators.hits import min_nonzero_exponent, repair_zero_evalues, repair_zero_evalues_with
+from orthoplex.operators.hits import min_nonzero_exponent, repair_zero_evalues_with
 from orthoplex.operators.inparalogs import better_hits, inparalogs_from_better
 from orthoplex.operators.orthologs import best_hits, orthologs, reciprocal_best_hits
 from orthoplex.operators.reciprocal import normalize_by_taxon_pair
