@@ -1,42 +1,44 @@
-"""Token ids of whole texts, encoding each distinct word once.
+"""Token ids of whole texts, encoding each distinct piece once.
 
 Byte-pair encoding never merges across the points where a tokenizer first splits a text,
-so a text's ids are the ids of its words in turn. Words repeat far more often than
-they are new, and a Python worker keeps the ids of the words it has met.
+so a text's ids are the ids of its pieces in turn. Pieces repeat far more often than
+they are new, and a Python worker keeps the ids of the pieces it has met.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
-
-# Words remembered by one Python worker; past this it starts afresh.
-MOST_WORDS = 1_000_000
-
-# A word with the one space before it, or a run of white space that no word takes.
-SPACED_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+").findall
-# The pieces of a word within which a tokenizer merges, for words of printable ASCII characters.
-SPACED_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+| ").findall
-LOWER_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
-
-
-def lower_pieces(word: str) -> list[str]:
-    return LOWER_PIECES(word.lower())
-
-
-# How each tokenizer splits texts into words and words into pieces: one keeps white space, the other drops it.
-SPLITS: dict[str, tuple[Callable[[str], list[str]], Callable[[str], list[str]]]] = {
-    "byte_bpe_50k.json": (SPACED_WORDS, SPACED_PIECES),
-    "word_bpe_49k.json": (str.split, lower_pieces),
+from tokenizers.pre_tokenizers import ByteLevel
+
+# Pieces remembered by one Python worker; past this it starts afresh.
+MOST_PIECES = 1_000_000
+
+# Letters that the patterns below know: ASCII and Latin-1.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Any other character beyond ASCII. A word that holds one is left to the tokenizer as a whole.
+OTHER = rf"[^\x00-\x7f\s{LETTERS}]"
+# Where each tokenizer splits a text: one keeps white space, the other drops it and lower-cases.
+PIECES = {
+    "byte_bpe_50k.json": rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+",
+    "word_bpe_49k.json": rf"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[{LETTERS}]+|[0-9]|[^\s{LETTERS}0-9]+",
 }
-# Byte-level vocabularies write a space as this letter.
-SPACE = "\u0120"
+WHOLE_WORD = {
+    "byte_bpe_50k.json": rf" ?(?:(?!{OTHER})\S)*+{OTHER}\S*|",
+    "word_bpe_49k.json": rf"(?:(?!{OTHER})\S)*+{OTHER}\S*|",
+}
+LOWER_CASED = {"word_bpe_49k.json"}
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write ASCII and Latin-1 characters."""
+    letters = ByteLevel(add_prefix_space=False, use_regex=False)
+    return {i: letters.pre_tokenize_str(chr(i))[0][0] for i in range(256)}
 
 
 def encoded_whole(text: str) -> bool:
@@ -57,49 +59,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer file, word by word."""
+class PieceEncoder:
+    """Encodes texts with a tokenizer file, piece by piece."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.words, self.pieces = SPLITS[os.path.basename(path)]
+        name = os.path.basename(path)
+        self.lower = name in LOWER_CASED
+        self.plain_pieces = re.compile(PIECES[name]).findall
+        self.mixed_pieces = re.compile(WHOLE_WORD[name] + PIECES[name]).findall
+        self.has_other = re.compile(rf"[^\x00-\x7f{LETTERS}]").search
+        self.letters = byte_letters()
         self.forget()
 
     def forget(self) -> None:
         self.known = Places()
-        self.piece_ids: dict[str, tuple[int, ...]] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def word_ids(self, word: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self.pieces(word):
-            if piece not in self.piece_ids:
-                self.piece_ids[piece] = tuple(t.id for t in self.model.tokenize(piece.replace(" ", SPACE)))
-            ids += self.piece_ids[piece]
-        return ids
-
-    def learn(self, words: list[str]) -> None:
-        """Add the ids of new words; those of all words lie end to end."""
-        plain = [w.isascii() and w.isprintable() for w in words]
-        others = self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)
-        rest = iter(others)
-        new = [self.word_ids(w) if p else next(rest).ids for w, p in zip(words, plain)]
+    def split(self, text: str) -> list[str]:
+        return self.plain_pieces(text) if text.isascii() or not self.has_other(text) else self.mixed_pieces(text)
+
+    def learn(self, pieces: list[str]) -> None:
+        """Add the ids of new pieces; those of all pieces lie end to end."""
+        others = [p for p in pieces if not p.isascii() and self.has_other(p)]
+        found = dict(zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)))
+        tokenize, letters, space = self.model.tokenize, self.letters, self.letters[ord(" ")]
+        new = []
+        for piece in pieces:
+            if piece in found:
+                new.append(found[piece].ids)
+                continue
+            if self.lower:
+                piece = piece.lower()
+            written = piece.replace(" ", space) if piece.isascii() and piece.isprintable() else piece.translate(letters)
+            new.append([t.id for t in tokenize(written)])
         ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
         self.ends = np.concatenate([self.ends, ends])
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a NULL text has none."""
-        if len(self.known) > MOST_WORDS:
+        if len(self.known) > MOST_PIECES:
             self.forget()
         whole = [i for i, t in enumerate(texts) if t and encoded_whole(t)]
-        words = [self.words(t) if t else [] for t in texts]
+        pieces = [self.split(t) if t else [] for t in texts]
         for i in whole:
-            words[i] = []
-        flat = list(chain.from_iterable(words))
+            pieces[i] = []
+        flat = list(chain.from_iterable(pieces))
         before = len(self.known)
         at = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         if len(self.known) > before:
@@ -107,7 +116,7 @@ class WordEncoder:
         lengths = self.ends[at + 1] - self.ends[at]
         stops = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(self.ends[at] - stops[:-1], lengths) + np.arange(stops[-1])]
-        cuts = stops[np.cumsum([0, *map(len, words)])]
+        cuts = stops[np.cumsum([0, *map(len, pieces)])]
         found = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         for i in whole:
             found[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
@@ -115,9 +124,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str) -> PieceEncoder:
     """The encoder of this Python worker, kept from one task to the next."""
-    return WordEncoder(path)
+    return PieceEncoder(path)
 
 
 def slices(texts: list, most_chars: int = 2_000_000):
