@@ -1,9 +1,8 @@
 """Streaming jobs over a dataset folder: each reads its table as a stream.
 
-Every call starts a fresh output folder under the session's shared
-checkpoint folder; the library functions in :mod:`orthoplex.streaming` take
-the output folder as an argument, and calling them again with the same folder
-resumes a stopped run.
+Each takes the folder that holds its output and progress; a call with the same
+folder resumes a stopped run. Without one, it starts afresh in a new folder under
+the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,30 +17,34 @@ from orthoplex.streaming import groups as sg
 from orthoplex.streaming import hits as sh
 
 
-def stream_validate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sh.validate_hits_stream(spark, table_path(tables_dir, "hits"), new_job_dir(spark, "stream_validate_hits"))
+def stream_validate_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return sh.validate_hits_stream(
+        spark, table_path(tables_dir, "hits"), out_dir or new_job_dir(spark, "stream_validate_hits")
+    )
 
 
-def stream_hit_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hit_counts_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return sh.hourly_hit_counts_stream(
-        spark, table_path(tables_dir, "hits"), new_job_dir(spark, "stream_hit_counts_hourly")
+        spark, table_path(tables_dir, "hits"), out_dir or new_job_dir(spark, "stream_hit_counts_hourly")
     )
 
 
-def stream_run_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return sh.run_progress_stream(
         spark,
         table_path(tables_dir, "hits"),
         load_search_runs(spark, tables_dir),
-        new_job_dir(spark, "stream_run_progress"),
+        out_dir or new_job_dir(spark, "stream_run_progress"),
     )
 
 
-def stream_infer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sh.infer_pairs_stream(spark, table_path(tables_dir, "hits"), new_job_dir(spark, "stream_infer_pairs"))
+def stream_infer_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return sh.infer_pairs_stream(
+        spark, table_path(tables_dir, "hits"), out_dir or new_job_dir(spark, "stream_infer_pairs")
+    )
 
 
-def stream_ancestor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ancestor_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     rows = load_taxonomy_rows(spark, tables_dir)
     closure = stored_closure(spark, table_path(tables_dir, "taxonomy"), clean_taxonomy(rows).nodes)
     return sg.ancestor_report_stream(
@@ -49,6 +52,6 @@ def stream_ancestor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_path(tables_dir, "group_lines"),
         rows,
         load_clade_panels(spark, tables_dir),
-        new_job_dir(spark, "stream_ancestor_report"),
+        out_dir or new_job_dir(spark, "stream_ancestor_report"),
         closure=closure,
     )

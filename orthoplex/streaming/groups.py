@@ -20,27 +20,18 @@ def ancestor_report_stream(
     closure: Closure | None = None,
     max_depth: int = 100,
 ) -> DataFrame:
-    """Store arriving group lines per batch and rebuild the report over all stored lines.
-
-    The taxonomy closure is built once and reused by every refresh. The
-    report is derived from every line stored so far, so a label that shows up
-    on a second line withdraws its earlier group (repeated labels are set
-    aside, as in the batch report). Each refresh is written into a folder
-    versioned by batch id; the last one is returned.
+    """Store arriving group lines per batch, then rebuild the report over all stored lines.
+
+    The report is rebuilt once the stream has caught up, so a backlog of many
+    files costs one report. It is derived from every line stored so far, so a
+    label that shows up on a second line withdraws its earlier group (repeated
+    labels are set aside, as in the batch report). Each report is written into
+    a folder versioned by the last batch id; a call without new lines returns
+    the one that is there.
     """
-    nodes_inputs = anc.prepare(spark.createDataFrame([], GROUP_LINES_SCHEMA), taxonomy_rows, panels, None, closure)
-    closure = nodes_inputs.closure
-
-    def refresh(through: int) -> str:
-        stored = read_batches(spark, f"{out_dir}/lines", GROUP_LINES_SCHEMA).select("line_no", "line")
-        inputs = anc.prepare(stored, taxonomy_rows, panels, None, closure)
-        path = f"{out_dir}/report/v={through}"
-        anc.ancestor_report(inputs, max_depth).write.mode("overwrite").parquet(path)
-        return path
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/lines", batch_id)
-        refresh(batch_id)
 
     query = (
         read_stream(spark, lines_path, GROUP_LINES_SCHEMA)
@@ -50,11 +41,13 @@ def ancestor_report_stream(
         .start()
     )
     run_to_end(query)
-    last = read_batches(spark, f"{out_dir}/lines", GROUP_LINES_SCHEMA).agg(F.max("batch_id")).first()[0]
+    stored = read_batches(spark, f"{out_dir}/lines", GROUP_LINES_SCHEMA)
+    last = stored.agg(F.max("batch_id")).first()[0]
     last = -1 if last is None else last
     path = f"{out_dir}/report/v={last}"
     if not _committed(spark, path):
-        refresh(last)
+        inputs = anc.prepare(stored.select("line_no", "line"), taxonomy_rows, panels, None, closure)
+        anc.ancestor_report(inputs, max_depth).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

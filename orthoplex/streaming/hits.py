@@ -118,15 +118,15 @@ def run_progress_stream(spark: SparkSession, hits_path: str, runs: DataFrame, ou
 
 
 def infer_pairs_stream(
-    spark: SparkSession, hits_path: str, out_dir: str, refresh_every: int = 1, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, hits_path: str, out_dir: str, refresh_every: int | None = None, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Keep the four pair tables current while hits arrive; returns the final stacked rows.
 
     Arriving rows are stored per batch. Best hits, means and every normalized
     score depend on all hits, so a refresh re-runs the staged inference over
-    the stored rows into a folder versioned by batch id; ``refresh_every``
-    sets how many batches pass between refreshes. After the stream has caught
-    up, the latest version covers every stored row.
+    the stored rows into a folder versioned by batch id. That happens once the
+    stream has caught up, so a backlog of many files costs one inference;
+    ``refresh_every`` adds a refresh after every so many batches on the way.
     """
 
     def refresh(through: int) -> None:
@@ -135,7 +135,7 @@ def infer_pairs_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/hits", batch_id)
-        if (batch_id + 1) % refresh_every == 0:
+        if refresh_every and (batch_id + 1) % refresh_every == 0:
             refresh(batch_id)
 
     run_to_end(_start(read_stream(spark, hits_path, HITS_SCHEMA), handle, out_dir))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orthoplex.operators import summaries as sm
-from orthoplex.plans.pair_jobs import run_pair_inference
+from orthoplex.plans import group_jobs, stream_jobs
+from orthoplex.plans.pair_jobs import infer_pairs, run_pair_inference
 from orthoplex.plans.pairs import PairInference, StageStop, pair_rows
 from orthoplex.plans.tables import load_hits, load_search_runs
 from orthoplex.sources.hit_store import HitStore
@@ -59,6 +60,30 @@ def test_stream_validation_is_exactly_once_across_restarts(spark, small, scratch
     assert sh.read_quarantine(spark, out).count() == invalid_hits(hits).count()
 
 
+@pytest.mark.parametrize(
+    ("table", "key", "stream", "batch"),
+    [
+        ("hits", "reported_at", stream_jobs.stream_infer_pairs, infer_pairs),
+        ("group_lines", "line_no", stream_jobs.stream_ancestor_report, group_jobs.ancestor_report),
+    ],
+)
+def test_derived_streams_take_up_files_that_arrive_later(spark, small, scratch, table, key, stream, batch):
+    for name in ("taxonomy", "clade_panels"):
+        os.symlink(f"{small}/{name}.parquet", f"{scratch}/{name}.parquet")
+    rows = spark.read.parquet(f"{small}/{table}.parquet")
+
+    def arrive(part):
+        rows.where(F.pmod(F.hash(key), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{scratch}/{table}.parquet")
+
+    arrive(0)
+    arrive(1)
+    early = stream(spark, scratch, f"{scratch}/out").count()
+    arrive(2)
+    late = stream(spark, scratch, f"{scratch}/out")
+    assert 0 < early < late.count()
+    assert bag(late.collect()) == bag(batch(spark, small).collect())
+
+
 def test_hit_store_replay_changes_nothing(spark, small, scratch):
     hits = valid_hits(load_hits(spark, small))
     runs = load_search_runs(spark, small)
