@@ -7,7 +7,8 @@ score is the sum of the log-probabilities that the final model gives to each of
 
 The words of the vocabulary are split into equal classes by frequency, and a
 probability is that of the class times that of the word within it, so a prediction costs
-the square root of the vocabulary.
+the square root of the vocabulary. Rarer words share ids, and the probability of such a
+word is that of its id times the word's own share of the id's occurrences.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ CLASS_WORDS = 64
 VOCABULARY = CLASSES * CLASS_WORDS
 # The last ids stand for all rarer words, dealt by a checksum.
 OTHERS = CLASS_WORDS
+# Words whose counts every task holds; those of all others are joined to the texts.
+COUNTED = 1 << 16
 # Positions seen on either side.
 REACH = (-2, -1, 1, 2)
 EDGE = VOCABULARY
@@ -46,11 +49,20 @@ FAN_IN = 16
 Model = dict[str, np.ndarray]
 
 
-class Ids(dict):
-    """Ids of words; those outside the vocabulary share the last ones."""
+def shared_id(word: str) -> int:
+    return VOCABULARY - OTHERS + crc32(word.encode()) % OTHERS
+
+
+class Codes(dict):
+    """Places of words in the list of counted ones; others are noted and get a place after it by their id."""
+
+    def __init__(self, counted: list[str]) -> None:
+        super().__init__((word, i) for i, word in enumerate(counted))
+        self.after, self.noted = len(counted) - (VOCABULARY - OTHERS), []
 
     def __missing__(self, word: str) -> int:
-        return VOCABULARY - OTHERS + crc32(word.encode()) % OTHERS
+        self.noted.append(word)
+        return self.after + shared_id(word)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,19 +81,41 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def encode(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Word ids of every document, written once, and how often each id occurs."""
+def encode(docs: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Word ids of every document, the counts of all words, and how often each id occurs.
+
+    ``own`` sums the logarithms of the counts of a document's words with shared ids, except
+    for those in ``uncounted``. ``row`` tells documents apart.
+    """
     words = docs.select("text").mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = words.orderBy(F.desc("n"), "word").limit(VOCABULARY - OTHERS).collect()
-    known = {r["word"]: i for i, r in enumerate(common)}
+    words = staged(words, "word_counts")
+    common = words.orderBy(F.desc("n"), "word").limit(COUNTED).collect()
+    counted = [r["word"] for r in common]
+    alone = min(len(counted), VOCABULARY - OTHERS)
+    last = np.arange(VOCABULARY - OTHERS, VOCABULARY)
+    id_at = np.concatenate([np.arange(alone), [shared_id(w) for w in counted[alone:]], last]).astype(np.uint16)
+    log_count = np.concatenate([np.zeros(alone), np.log([r["n"] for r in common[alone:]]), np.zeros(OTHERS)])
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        id_of = Ids(known).__getitem__
+        codes = Codes(counted)
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids = [np.fromiter(map(id_of, (t.as_py() or "").split()), np.uint16).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids, own, uncounted = [], [], []
+            for text in batch["text"]:
+                codes.noted = []
+                at = np.fromiter(map(codes.__getitem__, (text.as_py() or "").split()), np.int64)
+                ids.append(id_at[at].tobytes())
+                own.append(float(log_count[at].sum()))
+                uncounted.append(codes.noted)
+            rows = pa.array(np.arange(row, row + len(ids)))
+            row += len(ids)
+            columns = [rows, batch["doc_id"], pa.array(ids, pa.binary()), pa.array(own, pa.float64())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(uncounted, pa.list_(pa.string()))], ["row", "doc_id", "ids", "own", "uncounted"]
+            )
 
-    encoded = staged(docs.select("doc_id", "text").mapInArrow(to_ids, "doc_id long, ids binary"), "word_ids")
+    schema = "row long, doc_id long, ids binary, own double, uncounted array<string>"
+    encoded = staged(docs.select("doc_id", "text").mapInArrow(to_ids, schema), "word_ids")
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(VOCABULARY, np.int64)
@@ -92,7 +126,7 @@ def encode(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     counts = np.ones(VOCABULARY)
     for r in encoded.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[r["id"]] += r["n"]
-    return encoded, counts
+    return encoded, words, counts
 
 
 def first_model(counts: np.ndarray, seed: int = 0) -> Model:
@@ -230,8 +264,11 @@ def score(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     The model is trained on the same documents. NULL, empty and blank texts have no words,
     a likelihood of 0 and no mean. Repeated rows get equal scores.
     """
-    encoded, counts = encode(docs)
+    encoded, words, counts = encode(docs)
     model = first_model(counts)
+    # Occurrences of each shared id, without the one that ``counts`` adds.
+    log_total = np.log(np.maximum(counts - 1, 1))
+    log_total[: VOCABULARY - OTHERS] = 0
     for number in range(rounds):
         model = train_round(encoded, model, number)
 
@@ -239,16 +276,25 @@ def score(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         for batch in batches:
             documents = documents_of(batch)
             flat, positions = with_edges(documents)
-            found = [log_likelihood(model, flat, positions[i : i + SCORED]) for i in range(0, len(positions), SCORED)]
+            parts = (positions[i : i + SCORED] for i in range(0, len(positions), SCORED))
+            found = [log_likelihood(model, flat, at) - log_total[flat[at]] for at in parts]
             sums = np.concatenate([[0.0], np.cumsum(np.concatenate([np.zeros(0), *found]), dtype=np.float64)])
             lengths = np.array([len(d) for d in documents], np.int64)
             ends = np.concatenate([[0], np.cumsum(lengths)])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(lengths), pa.array(sums[ends[1:]] - sums[ends[:-1]])],
-                ["doc_id", "n_words", "log_likelihood"],
+                [batch["row"], batch["doc_id"], pa.array(lengths), pa.array(sums[ends[1:]] - sums[ends[:-1]] + batch["own"].to_numpy())],
+                ["row", "doc_id", "n_words", "log_likelihood"],
             )
 
-    scored = encoded.mapInArrow(judge, "doc_id long, n_words long, log_likelihood double")
+    scored = encoded.select("row", "doc_id", "ids", "own").mapInArrow(
+        judge, "row long, doc_id long, n_words long, log_likelihood double"
+    )
+    # A word that occurs once adds the logarithm of 1.
+    rare = encoded.select("row", F.explode("uncounted").alias("word")).join(words.where("n > 1"), "word")
+    rare = rare.groupBy("row").agg(F.sum(F.log("n")).alias("_rare"))
+    scored = scored.join(rare, "row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("_rare", F.lit(0.0))).alias("log_likelihood")
+    )
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
