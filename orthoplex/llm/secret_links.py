@@ -26,19 +26,20 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-# Patterns of weak parts, reported only when linked.
+# Patterns of weak parts, reported only when linked. Names may have a prefix, as in db_user
+# or SecretAccessKey; the access key of a secret is a value and no identifier.
 WEAK = {
     "identifier": (
-        r"""(?i)\b(?:access_?key(?:_?id)?|client_?id|user_?(?:name|id)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
+        r"""(?i)(?:(?<!secret)(?<!secret_)access_?key(?:_?id)?|client_?id|user_?(?:name|id)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
         0,
         1,
     ),
     "value": (
-        r"""(?i)\b(?:pass|pwd|pin|key|auth|credential|password|passwd|secret|token)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}""",
+        r"""(?i)(?:pass|pwd|pin|key|auth|credential|password|passwd|secret|token)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}""",
         0,
         1,
     ),
-    "endpoint": (r"""(?i)\b(?:https?://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._:/-]+)""", 0, 1),
+    "endpoint": (r"""(?i)(?:https?://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._:/-]+)""", 0, 1),
 }
 KINDS = [*BASE, *WEAK]
 # The part that each kind plays in a credential.
