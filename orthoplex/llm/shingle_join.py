@@ -29,6 +29,11 @@ CLASS_GROWTH = 1.5
 # Parts that give keys. Sets with as many parts at most share one for sure; of more parts, linked
 # sets agree on each with odds of 0.37 or better, and on none of these with odds below 3e-10.
 MOST_KEYS = 48
+# Up to this many parts, sets are cut anew until no part is empty, which loses no link. More
+# parts are cut twice at most: linked sets then share only empty parts at odds below 1e-9.
+SURE_PARTS = 12
+# Cuts after which a set too small for its parts is given up.
+MOST_CUTS = 64
 # Shingles on one page of a family; a set counts as PAGE_LEAST at least.
 PAGE_SHINGLES = 400_000
 PAGE_LEAST = 400
@@ -77,8 +82,8 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
     A set has keys for its own size class, and for the class below when a partner may be
     there. Empty parts give no key, as sets with nothing in common share them; a set that
-    has some gets keys of a second cut as well, so that a link is lost only if both cuts
-    leave it nothing but empty parts, at odds below one in a billion.
+    has some gets keys of further cuts as well. Once a cut leaves one of two linked sets no
+    empty part, they share a key of that cut.
     """
     size, low = len(shingles), 1
     classes: list[tuple[int, int]] = []
@@ -92,16 +97,16 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         if parts == 1:
             continue  # sets of this size link only when equal
         values = shingles
-        for turn in range(2):
+        for turn in range(MOST_CUTS if parts <= SURE_PARTS else 2):
             edges = (np.arange(1, min(parts, MOST_KEYS + 1)) * (2.0**64 / parts)).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(values, edges), [size] * (parts <= MOST_KEYS)]).astype(np.int64)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values), dtype=np.uint64)])
             full = cuts[1:] > cuts[:-1]
-            tag = np.uint64(2 * label + turn)
+            tag = np.uint64(MOST_CUTS * label + turn)
             keys.append(mixed((sums[cuts[1:]] - sums[cuts[:-1]])[full] + mixed(np.flatnonzero(full).astype(np.uint64)) + tag))
             if full.all():
                 break
-            values = np.sort(mixed(shingles + np.uint64(1)))
+            values = np.sort(mixed(values + np.uint64(1)))
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
