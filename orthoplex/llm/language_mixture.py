@@ -173,7 +173,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Documents in which one learned language holds at least half of the text."""
+    """Documents written in learned languages, however many share the text."""
     langs, model = learn(docs.where(~held_out_part()))
     judged = identify(docs, langs, model)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
