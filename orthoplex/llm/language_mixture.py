@@ -25,7 +25,6 @@ BUCKETS = 1 << 16
 SEGMENT = 64
 SMOOTHING = 0.5
 EM_ROUNDS = 12
-MOST_LANGUAGES = 4
 # Log-likelihood that each language beyond the first must add, times the log of the segments.
 PENALTY = 4.0
 # Segments whose likelihoods are in memory at once, for each task.
@@ -107,7 +106,7 @@ def mixture(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
     best = np.zeros_like(shares)
     best[np.arange(len(starts)), order[:, 0]] = 1
     value = np.add.reduceat((scores - peak)[np.arange(len(scores)), order[text, 0]], starts)
-    for size in range(2, min(langs, MOST_LANGUAGES) + 1):
+    for size in range(2, langs + 1):
         # Only texts in which the next language holds a segment's worth can gain by it.
         open_texts = np.flatnonzero(shares[np.arange(len(starts)), order[:, size - 1]] * n >= 0.5)
         if not len(open_texts):
