@@ -288,7 +288,20 @@ def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Documents without near duplicates: of each linked group, the one with the least doc_id stays."""
-    groups = linked_texts(docs, words, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).select(*docs.columns)
+    """Documents without near duplicates: one row of each linked group stays, the one with the least doc_id.
+
+    Rows may repeat or lack a doc_id. Rows without shingles are copies only of those with the same doc_id.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = linked_texts(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id", (F.col("n_shingles") == 0).alias("_empty"))
+    group = F.when(F.col("_empty"), F.coalesce("doc_id", "_row")).otherwise(F.col("component_id"))
+    nameless = F.col("doc_id").isNull()
+    kept = (
+        rows.select("_row", "doc_id")
+        .join(groups, "_row")
+        .groupBy("_empty", (F.col("_empty") & nameless).alias("_alone"), group.alias("_group"))
+        .agg(F.min(F.struct(nameless.alias("nameless"), "doc_id", "_row"))["_row"].alias("_row"))
+    )
+    # Once written, a small list of rows is known to be small, and the texts need no shuffle.
+    return rows.join(staged(kept.select("_row"), "kept_rows"), "_row").select(*docs.columns)
