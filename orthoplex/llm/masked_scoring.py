@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood.
 
 A small network sees the words on both sides of a position and predicts the word there.
-It is trained on masked positions of the whole corpus: every task improves a copy of the
+It is trained on every position of the corpus, each masked in one round: every task improves a copy of the
 model on its own documents, and the copies are averaged after each round. A document's
 score is the sum of the log-probabilities that the final model gives to each of its words.
 
@@ -36,9 +36,8 @@ COUNTED = 1 << 16
 REACH = (-2, -1, 1, 2)
 EDGE = VOCABULARY
 HIDDEN = 32
-# Rounds of training, and the share of all positions masked in each.
+# Rounds of training; each position is masked in one of them.
 ROUNDS = 3
-MASKED = 0.05
 STEP = 0.1
 # Positions per training step and per scoring step.
 BATCH = 8192
@@ -149,9 +148,26 @@ def with_edges(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return flat, np.flatnonzero(flat != EDGE)
 
 
+def turns(rows: np.ndarray, documents: list[np.ndarray], rounds: int) -> np.ndarray:
+    """The round in which each position is masked, for documents end to end."""
+    lengths = np.array([len(d) for d in documents], np.int64)
+    first = np.cumsum(lengths) - lengths
+    return (np.arange(lengths.sum()) + np.repeat(rows - first, lengths)) % rounds
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
-    e = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return e / e.sum(axis=1, keepdims=True)
+    """Probabilities, in place of the logits."""
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
+
+
+def log_softmax_at(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Log-probability of one column in each row; overwrites the logits."""
+    logits -= logits.max(axis=1, keepdims=True)
+    picked = logits[np.arange(len(column)), column]
+    return picked - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 def hidden(model: Model, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -170,11 +186,10 @@ def by_class(target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def log_likelihood(model: Model, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Log-probability of the word at each position, given those around it."""
     h, target = hidden(model, flat, at), flat[at]
-    p = softmax(h @ model["class"] + model["class_bias"])[np.arange(len(at)), target // CLASS_WORDS]
+    found = log_softmax_at(h @ model["class"] + model["class_bias"], target // CLASS_WORDS)
     for c, rows in by_class(target):
-        inside = softmax(h[rows] @ model["word"][c] + model["word_bias"][c])
-        p[rows] *= inside[np.arange(len(rows)), target[rows] % CLASS_WORDS]
-    return np.log(np.maximum(p, 1e-30))
+        found[rows] += log_softmax_at(h[rows] @ model["word"][c] + model["word_bias"][c], target[rows] % CLASS_WORDS)
+    return found
 
 
 def train_step(model: Model, past: Model, flat: np.ndarray, at: np.ndarray) -> None:
@@ -221,7 +236,7 @@ def unpacked(raw: bytes, like: Model) -> Model:
     return model
 
 
-def train_round(encoded: DataFrame, model: Model, number: int) -> Model:
+def train_round(encoded: DataFrame, model: Model, number: int, rounds: int) -> Model:
     """Train a copy of the model in every task and average the copies by their positions."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,8 +245,9 @@ def train_round(encoded: DataFrame, model: Model, number: int) -> Model:
         rng = np.random.default_rng([number, TaskContext.get().partitionId()])
         trained = 0
         for batch in batches:
-            flat, positions = with_edges(documents_of(batch))
-            at = rng.permutation(positions[rng.random(len(positions)) < MASKED])
+            documents = documents_of(batch)
+            flat, positions = with_edges(documents)
+            at = rng.permutation(positions[turns(batch["row"].to_numpy(), documents, rounds) == number])
             for i in range(0, len(at), BATCH):
                 train_step(own, past, flat, at[i : i + BATCH])
             trained += len(at)
@@ -249,7 +265,7 @@ def train_round(encoded: DataFrame, model: Model, number: int) -> Model:
             yield pa.RecordBatch.from_pydict({"n": pa.array([weight], pa.int64()), "model": pa.array([raw], pa.binary())})
 
     schema = "n long, model binary"
-    models = staged(encoded.select("ids").mapInArrow(learn, schema), "trained_models")
+    models = staged(encoded.select("row", "ids").mapInArrow(learn, schema), "trained_models")
     left = models.count()
     while left > 1:
         left = -(-left // FAN_IN)
@@ -270,7 +286,7 @@ def score(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     log_total = np.log(np.maximum(counts - 1, 1))
     log_total[: VOCABULARY - OTHERS] = 0
     for number in range(rounds):
-        model = train_round(encoded, model, number)
+        model = train_round(encoded, model, number, rounds)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
