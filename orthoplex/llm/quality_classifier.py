@@ -23,7 +23,8 @@ BUCKETS = 1 << 16
 GRAMS = (1, 2, 3)
 KINDS = len(GRAMS) + 2
 SIZE = 8
-ROUNDS = 4
+# Training steps at least, so that few labelled texts are gone through more often.
+STEPS = 600
 BATCH = 32
 STEP = 0.5
 THRESHOLD = 0.3
@@ -96,9 +97,10 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> tuple[np.ndarr
     vectors = rng.normal(0, 0.1, (KINDS * BUCKETS, SIZE)).astype(np.float32)
     output, bias = np.zeros((SIZE, 2), np.float32), np.log(np.bincount(labels, minlength=2) + 0.5).astype(np.float32)
     described = [weights(t) for t in texts]
-    for number in range(ROUNDS):
+    rounds = -(-STEPS * BATCH // len(texts))
+    for number in range(rounds):
         order = rng.permutation(len(texts))
-        step = np.float32(STEP * (1 - number / ROUNDS))
+        step = np.float32(STEP * (1 - number / rounds))
         for first in range(0, len(order), BATCH):
             chosen = order[first : first + BATCH]
             seen = np.concatenate([described[i][0] for i in chosen])
