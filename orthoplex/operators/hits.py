@@ -9,6 +9,8 @@ land in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,14 +67,18 @@ def significant_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> Dat
     return hits.where(is_significant(cutoffs))
 
 
-def best_query_taxon_score(hits: DataFrame) -> DataFrame:
-    """Best e-value of each query within each foreign taxon, before any gate."""
+def best_query_taxon_score(hits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Best e-value of each query within each foreign taxon, before any gate.
+
+    ``within`` names columns that keep hits apart, such as ``run_id`` for the best of each run.
+    """
     best = (
         hits.where(F.col("query_taxon_id") != F.col("subject_taxon_id"))
-        .groupBy("query_id", "subject_taxon_id")
+        .groupBy(*within, "query_id", "subject_taxon_id")
         .agg(F.min(evalue_key()).alias("best"))
     )
     return best.select(
+        *within,
         "query_id",
         "subject_taxon_id",
         F.col("best.evalue_exp").alias("evalue_exp"),

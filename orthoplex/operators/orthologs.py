@@ -5,6 +5,8 @@ Inputs are valid hits with repaired e-values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ BEST_HIT_COLUMNS = [
 ]
 
 
-def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, within: Sequence[str] = ()) -> DataFrame:
     """Each query's best significant hits into each foreign taxon.
 
     A row qualifies when it passes both gates and its mantissa is below the
@@ -36,9 +38,11 @@ def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     (query, subject taxon), that best taken over all inter-taxon hits before
     the gates. All tied rows survive. The best scores come from a map-side
     pre-aggregated ``min`` joined back on the key, which adaptive execution can
-    split when one key is hot.
+    split when one key is hot. With ``within``, hits compete only with those that agree in
+    these columns, which come first in the result.
     """
-    best = best_query_taxon_score(hits).select(
+    best = best_query_taxon_score(hits, within).select(
+        *within,
         "query_id",
         "subject_taxon_id",
         F.col("evalue_exp").alias("_best_exp"),
@@ -47,11 +51,11 @@ def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     candidates = hits.where(
         (F.col("query_taxon_id") != F.col("subject_taxon_id")) & is_significant(cutoffs)
     )
-    joined = candidates.join(best, ["query_id", "subject_taxon_id"])
+    joined = candidates.join(best, [*within, "query_id", "subject_taxon_id"])
     keep = (F.col("evalue_mant") < F.lit(cutoffs.best_hit_zero_mant)) | (
         (F.col("evalue_exp") == F.col("_best_exp")) & (F.col("evalue_mant") == F.col("_best_mant"))
     )
-    return joined.where(keep).select(*BEST_HIT_COLUMNS)
+    return joined.where(keep).select(*within, *BEST_HIT_COLUMNS)
 
 
 def reciprocal_best_hits(best: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

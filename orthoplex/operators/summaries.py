@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoplex.functions.evalue import is_significant, is_zero_evalue
+from orthoplex.operators.hits import repair_zero_evalues_with
 from orthoplex.schemas import DEFAULT_CUTOFFS, PAIR_KINDS, Cutoffs
+from orthoplex.sources.hits import invalid_reason
 
 
 def pair_kinds_only(rows: DataFrame) -> DataFrame:
@@ -271,3 +273,27 @@ def grouping_agreement(first: DataFrame, second: DataFrame) -> DataFrame:
         F.try_divide(F.col("pairs_both"), F.col("pairs_first")).alias("precision"),
         F.try_divide(F.col("pairs_both"), F.col("pairs_second")).alias("recall"),
     )
+
+
+def hit_count_cube(hits: DataFrame, min_exp: int | None, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """Hit rows and distinct queries by query species, subject species and significance, with every subtotal.
+
+    All rows count; ``significant`` is NULL for invalid ones. ``min_exp`` is the least exponent, by which
+    zero e-values are repaired. ``level`` tells the NULL of a dimension that a row sums over from one in
+    the data: it adds 4, 2 and 1 for the three dimensions in turn. One pass over the hits makes
+    all levels, and queries are made distinct in every task before they are shuffled.
+    """
+    # Validity is that of the row as it came, before the repair.
+    rows = repair_zero_evalues_with(hits.withColumn("_invalid", invalid_reason()), min_exp).select(
+        "query_taxon_id",
+        "subject_taxon_id",
+        "query_id",
+        F.when(F.col("_invalid").isNull(), is_significant(cutoffs)).alias("significant"),
+    )
+    dimensions = ["query_taxon_id", "subject_taxon_id", "significant"]
+    counted = rows.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.count(F.lit(1)).alias("n_hits"),
+        F.count_distinct("query_id").alias("n_queries"),
+    )
+    return counted.select("level", *dimensions, "n_hits", "n_queries")

@@ -15,6 +15,7 @@ from orthoplex.plans.tables import load_clade_panels, load_search_runs, load_tax
 from orthoplex.session import new_job_dir
 from orthoplex.streaming import groups as sg
 from orthoplex.streaming import hits as sh
+from orthoplex.streaming.stalls import stalled_runs_stream
 
 
 def stream_validate_hits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,6 +39,15 @@ def stream_run_progress(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
 
 
+def stream_stalled_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return stalled_runs_stream(
+        spark,
+        table_path(tables_dir, "hits"),
+        load_search_runs(spark, tables_dir),
+        out_dir or new_job_dir(spark, "stream_stalled_runs"),
+    )
+
+
 def stream_infer_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return sh.infer_pairs_stream(
         spark, table_path(tables_dir, "hits"), out_dir or new_job_dir(spark, "stream_infer_pairs")

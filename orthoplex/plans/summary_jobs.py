@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orthoplex.operators import groups as g
 from orthoplex.operators import runs as rn
 from orthoplex.operators import summaries as sm
+from orthoplex.operators.hits import min_nonzero_exponent
 from orthoplex.plans import ancestors as anc
 from orthoplex.plans.group_jobs import MAX_DEPTH, _groups, _inputs
 from orthoplex.plans.pair_jobs import _staged, _valid, run_pair_inference
@@ -36,6 +37,11 @@ def taxon_hit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.taxon_hit_summary(_valid(spark, tables_dir))
 
 
+def hit_count_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = min_nonzero_exponent(_valid(spark, tables_dir)).first()["min_evalue_exp"]
+    return sm.hit_count_cube(load_hits(spark, tables_dir), base)
+
+
 def sequences_without_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _pair_rows(spark, tables_dir, "sequences_without_pairs")
     return sm.sequences_without_pairs(_valid(spark, tables_dir), rows)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from orthoplex.plans import group_sql, pair_sql
 
-_CHOSEN_RUNS = """chosen_runs AS (
+CHOSEN_RUNS = """chosen_runs AS (
     SELECT query_taxon_id, run_id AS chosen_run_id FROM (
       SELECT query_taxon_id, run_id,
              row_number() OVER (PARTITION BY query_taxon_id
@@ -136,18 +136,18 @@ PHYLOSTRATA_PER_TAXON_SQL = group_sql.with_steps(
 
 LATEST_RUN_HITS_SQL = (
     "WITH "
-    + ",\n".join([_CHOSEN_RUNS, _CHOSEN_HITS] + pair_sql.cte_list("valid", source="chosen_hits"))
+    + ",\n".join([CHOSEN_RUNS, _CHOSEN_HITS] + pair_sql.cte_list("valid", source="chosen_hits"))
     + "\nSELECT * FROM valid"
 )
 
 INFER_PAIRS_LATEST_RUNS_SQL = (
     "WITH "
-    + ",\n".join([_CHOSEN_RUNS, _CHOSEN_HITS] + pair_sql.cte_list("pair_rows", source="chosen_hits"))
+    + ",\n".join([CHOSEN_RUNS, _CHOSEN_HITS] + pair_sql.cte_list("pair_rows", source="chosen_hits"))
     + "\nSELECT * FROM pair_rows"
 )
 
 RUN_DUPLICATE_REPORT_SQL = f"""
-WITH {_CHOSEN_RUNS}
+WITH {CHOSEN_RUNS}
 SELECT h.run_id, h.n_rows, d.n_distinct,
        EXISTS (SELECT 1 FROM search_runs s WHERE s.run_id = h.run_id) AS in_runs,
        coalesce((SELECT c.chosen_run_id = h.run_id FROM chosen_runs c
