@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orthoplex.llm.common import load, running_total, staged
-from orthoplex.llm.word_tokens import encoder, slices, tokenizer_file
+from orthoplex.llm.word_tokens import MOST_PIECES, encoder, slices, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 CAPACITY = 2048
+# Pieces that a worker remembers while it also hands on ids, and texts that it then holds at once.
+PIECES_BESIDE_IDS = 250_000
+TEXTS_BESIDE_IDS = 500
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 SLOTS = "length long, first_rank long, end_rank long, sequence long, each long, place long"
@@ -69,11 +72,13 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        encode = encoder(vocabulary, PIECES_BESIDE_IDS if with_ids else MOST_PIECES).encode
+        step = TEXTS_BESIDE_IDS if with_ids else None
+        for batch in (part for whole in batches for part in pa.Table.from_batches([whole]).to_batches(max_chunksize=step)):
             names = batch["doc_id"].to_pylist()
             for first, texts in slices(batch["text"].to_pylist()):
                 rows = []
-                for name, found in zip(names[first:], encoder(vocabulary).encode(texts)):
+                for name, found in zip(names[first:], encode(texts)):
                     ids = np.append(found, np.uint32(END_ID)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         raw = ids[start : start + capacity].tobytes()

@@ -62,7 +62,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class PieceEncoder:
     """Encodes texts with a tokenizer file, piece by piece."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most_pieces: int = MOST_PIECES) -> None:
+        self.most_pieces = most_pieces
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
@@ -102,7 +103,7 @@ class PieceEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a NULL text has none."""
-        if len(self.known) > MOST_PIECES:
+        if len(self.known) > self.most_pieces:
             self.forget()
         whole = [i for i, t in enumerate(texts) if t and encoded_whole(t)]
         pieces = [self.split(t) if t else [] for t in texts]
@@ -124,9 +125,9 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, most_pieces: int = MOST_PIECES) -> PieceEncoder:
     """The encoder of this Python worker, kept from one task to the next."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, most_pieces)
 
 
 def slices(texts: list, most_chars: int = 2_000_000):
