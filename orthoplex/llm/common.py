@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,17 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_own_columns(docs: DataFrame, needed: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to rows of ``docs`` and return its columns as they were.
+
+    Columns other than the ``needed`` ones have other names meanwhile, so ``change`` may add columns of any name.
+    """
+    aside = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c not in needed}
+    back = {name: c for c, name in aside.items()}
+    names = [aside.get(c, c) for c in docs.columns]
+    return change(docs.withColumnsRenamed(aside)).select(*(F.col(n).alias(back.get(n, n)) for n in names))
+
+
 def running_total(
     df: DataFrame, order: Sequence[str], totals: Mapping[str, Column], job: str
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from orthoplex.llm.common import load
+from orthoplex.llm.common import load, with_own_columns
 
 UNKNOWN = "und"
 # Trigrams are hashed to this many buckets, and counted in segments of this many.
@@ -31,7 +31,11 @@ PENALTY = 4.0
 BLOCK = 1 << 13
 
 SHARES = ArrayType(StructType().add("lang", StringType()).add("share", DoubleType()))
-ADDED = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("lang_shares", SHARES)
+ADDED = (
+    StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("lang_shares", SHARES).add("fit", DoubleType())
+)
+# A text in a learned language has trigrams that are likelier than any drawn at random.
+LEAST_FIT = -np.log(BUCKETS)
 
 # Bytes of ASCII characters other than letters count as spaces.
 _SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -125,7 +129,9 @@ def mixture(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def identify(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (its share) and ``lang_shares`` to every document.
+    """Add ``lang_pred``, ``score`` (its share), ``lang_shares`` and ``fit`` to every document.
+
+    ``fit`` is the mean log-probability of a trigram, with each segment in its likeliest language.
 
     Texts that are NULL or hold no letter get ``und`` with score 0, as do all texts when no
     language was learned. Ties go to the language that sorts first. Each row is judged on
@@ -137,7 +143,7 @@ def identify(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
-            found: list[tuple] = [(UNKNOWN, 0.0, [])] * len(texts)
+            found: list[tuple] = [(UNKNOWN, 0.0, [], None)] * len(texts)
             waiting: list[tuple[int, np.ndarray]] = []
             held = 0
             for i, text in enumerate([*texts, None]):
@@ -145,11 +151,12 @@ def identify(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
                     waiting.append((i, trigrams(text)))
                     held += len(text)
                 if waiting and (held > BLOCK * SEGMENT or i == len(texts)):
-                    shares = mixture(*segment_scores([g for _, g in waiting], padded))
-                    for (at, _), row in zip(waiting, shares):
+                    scores, starts = segment_scores([g for _, g in waiting], padded)
+                    fits = np.add.reduceat(scores.max(axis=1), starts)
+                    for (at, grams), row, fit in zip(waiting, mixture(scores, starts), fits):
                         top = int(row.argmax())
                         held_langs = [{"lang": langs[k], "share": float(row[k])} for k in np.flatnonzero(row > 0)]
-                        found[at] = (langs[top], min(float(row[top]), 1.0), held_langs)
+                        found[at] = (langs[top], min(float(row[top]), 1.0), held_langs, float(fit) / len(grams))
                     waiting, held = [], 0
             kept = [batch[c] for c in columns]
             new = [pa.array([f[k] for f in found], field.type) for k, field in enumerate(to_arrow_schema(ADDED))]
@@ -172,7 +179,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """Documents written in learned languages, however many share the text."""
+    """Documents written in learned languages, however many share the text.
+
+    Texts without a letter go, and so do those whose trigrams the learned languages explain no better
+    than chance, as in a language that no label names.
+    """
     langs, model = learn(docs.where(~held_out_part()))
-    judged = identify(docs, langs, model)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    known = lambda df: identify(df, langs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") > LEAST_FIT))
+    return with_own_columns(docs, ["text"], known)

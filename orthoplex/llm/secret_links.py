@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orthoplex.llm.common import load, staged
+from orthoplex.llm.common import load, staged, with_own_columns
 
 # Patterns that stand on their own, in reporting order. A match counts when the group
 # named beside it has at least the given number of characters.
@@ -26,20 +26,22 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-# Patterns of weak parts, reported only when linked. Names may have a prefix, as in db_user
-# or SecretAccessKey; the access key of a secret is a value and no identifier.
+# Where the name of a weak part may begin: not inside a word, but after a separator (db_user), at a
+# change of case (SecretAccessKey) or after a usual short prefix (dbuser).
+BEGIN = r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=(?<![A-Za-z])(?:db|DB|Db|my|MY|My)))"
+# Patterns of weak parts, reported only when linked. The access key of a secret is a value and no identifier.
 WEAK = {
     "identifier": (
-        r"""(?i)(?:(?<!secret)(?<!secret_)access_?key(?:_?id)?|client_?id|user_?(?:name|id)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
+        BEGIN + r"""(?i)(?:(?<!secret)(?<!secret_)access_?key(?:_?id)?|client_?id|user_?(?:name|id)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""",
         0,
         1,
     ),
     "value": (
-        r"""(?i)(?:pass|pwd|pin|key|auth|credential|password|passwd|secret|token)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}""",
+        BEGIN + r"""(?i)(?:pass|pwd|pin|key|auth|credential|password|passwd|secret|token)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}""",
         0,
         1,
     ),
-    "endpoint": (r"""(?i)(?:https?://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._:/-]+)""", 0, 1),
+    "endpoint": (BEGIN + r"""(?i)(?:https?://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._:/-]+)""", 0, 1),
 }
 KINDS = [*BASE, *WEAK]
 # The part that each kind plays in a credential.
@@ -179,5 +181,9 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.lit(2**31 - 1)))
     clean = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", start, replace, rest))
-    keyed = docs.withColumn("text_key", F.md5(F.encode("text", "UTF-8")))
-    return keyed.join(spans, "text_key", "left").withColumn("text", clean).select(*docs.columns)
+
+    def cleaned(df: DataFrame) -> DataFrame:
+        keyed = df.withColumn("text_key", F.md5(F.encode("text", "UTF-8")))
+        return keyed.join(spans, "text_key", "left").withColumn("text", clean)
+
+    return with_own_columns(docs, ["text"], cleaned)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orthoplex.llm.common import WORD, load
+from orthoplex.llm.common import WORD, load, with_own_columns
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -182,5 +182,5 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document once for every copy taken, with its own columns."""
-    taken = mix(with_membership(docs.select(*docs.columns)))
-    return taken.withColumn("_copy", F.explode("taken_for")).select(*docs.columns)
+    repeat = lambda df: mix(with_membership(df)).withColumn("_copy", F.explode("taken_for"))
+    return with_own_columns(docs, ["doc_id", "text", "source"], repeat)
