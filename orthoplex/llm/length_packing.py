@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from orthoplex.llm.common import load, running_total, staged
 from orthoplex.llm.word_tokens import MOST_PIECES, encoder, slices, tokenizer_file
@@ -65,15 +66,25 @@ def plan_slots(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[tupl
     return slots
 
 
+def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with their ``ids`` no longer compressed."""
+    expand = ZstdDecompressor().decompress
+    for batch in batches:
+        ids = pa.array([expand(raw) for raw in batch["ids"].to_pylist()], pa.binary())
+        yield batch.set_column(batch.schema.names.index("ids"), "ids", ids)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Token ids of every text with ``END_ID`` at the end, cut where they pass ``capacity``.
 
-    A NULL text is an empty one. Ids are little-endian unsigned 32-bit integers.
+    A NULL text is an empty one. Ids are little-endian unsigned 32-bit integers, and ``ids`` holds
+    them compressed, as they are written and shuffled before they are needed.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary, PIECES_BESIDE_IDS if with_ids else MOST_PIECES).encode
         step = TEXTS_BESIDE_IDS if with_ids else None
+        compress = ZstdCompressor(level=3).compress
         for batch in (part for whole in batches for part in pa.Table.from_batches([whole]).to_batches(max_chunksize=step)):
             names = batch["doc_id"].to_pylist()
             for first, texts in slices(batch["text"].to_pylist()):
@@ -82,7 +93,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_
                     ids = np.append(found, np.uint32(END_ID)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         raw = ids[start : start + capacity].tobytes()
-                        rows.append((name, piece, start, len(raw) // 4, zlib.crc32(raw), raw if with_ids else None))
+                        rows.append((name, piece, start, len(raw) // 4, zlib.crc32(raw), compress(raw) if with_ids else None))
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in PIECES.split(", ")])
@@ -114,7 +125,8 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids: b
         F.expr("place + (rank - first_rank) % each * length").alias("offset"),
     )
     if with_ids:
-        packed = packed.join(pieces.select("_row", "ids"), "_row")
+        packed = packed.join(pieces.select("_row", "ids"), "_row").drop("_row")
+        return packed.mapInArrow(expanded, packed.schema)
     return packed.drop("_row")
 
 
