@@ -231,8 +231,21 @@ def sample_hits(hits: DataFrame, fraction: float = 0.01, seed: int = 42) -> Data
     return hits.select(*cols).where(h < F.lit(int(fraction * buckets)))
 
 
-def _pairs_within(sizes: Column) -> Column:
-    return F.sum(sizes * (sizes - 1) / 2).cast("bigint")
+def pairs_together(members: DataFrame) -> DataFrame:
+    """One row, ``pairs``: how many pairs of sequences share at least one group.
+
+    Sequences in just the same groups are alike, so pairs are counted between such classes. Only
+    classes that meet in a group are joined, each two of them once however many groups they share.
+    """
+    alike = members.groupBy("sequence_id").agg(F.sort_array(F.collect_set("group")).alias("groups"))
+    classes = alike.groupBy("groups").agg(F.count(F.lit(1)).alias("n"))
+    seats = classes.withColumn("group", F.explode("groups"))
+    others = seats.select("group", F.col("groups").alias("other"), F.col("n").alias("m"))
+    across = seats.join(others, "group").where("groups < other").select("groups", "other", "n", "m").distinct()
+    counts = across.select((F.col("n") * F.col("m")).alias("pairs")).unionByName(
+        classes.select(F.expr("n * (n - 1) div 2").alias("pairs"))
+    )
+    return counts.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"))
 
 
 def grouping_agreement(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -240,36 +253,29 @@ def grouping_agreement(first: DataFrame, second: DataFrame) -> DataFrame:
 
     ``first`` and ``second`` hold ``(sequence_id, group)``; a sequence may sit
     in several groups of a grouping. Only sequences present in both count.
-    A pair is together in a grouping when some group holds both ends. The
-    counts come from group sizes (n*(n-1)/2) and from the sizes of the
-    intersections of a first and a second group, so no pair is ever emitted:
-    the work grows with the members, not with the square of a group.
-
-    Pairs that share more than one group of a grouping count once per shared
-    group, which is exact when each grouping is a partition.
+    A pair is together in a grouping when some group holds both ends, and counts once however
+    many groups do. No pair is ever emitted: the work grows with the members, not with the
+    square of a group.
     """
     a = first.select("sequence_id", F.col("group").alias("_g1")).distinct()
     b = second.select("sequence_id", F.col("group").alias("_g2")).distinct()
     shared = a.select("sequence_id").distinct().join(b.select("sequence_id").distinct(), "sequence_id")
     a = a.join(shared, "sequence_id", "left_semi")
     b = b.join(shared, "sequence_id", "left_semi")
-    pairs_a = a.groupBy("_g1").agg(F.count(F.lit(1)).alias("_n")).agg(_pairs_within(F.col("_n")).alias("pairs_first"))
-    pairs_b = b.groupBy("_g2").agg(F.count(F.lit(1)).alias("_n")).agg(_pairs_within(F.col("_n")).alias("pairs_second"))
-    both = (
-        a.join(b, "sequence_id")
-        .groupBy("_g1", "_g2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(_pairs_within(F.col("_n")).alias("pairs_both"))
-    )
+    # Two sequences are together in both groupings if they share a group of the one and a group of the other.
+    crossed = a.join(b, "sequence_id").select("sequence_id", F.struct("_g1", "_g2").alias("group"))
+    pairs_a = pairs_together(a.withColumnRenamed("_g1", "group")).withColumnRenamed("pairs", "pairs_first")
+    pairs_b = pairs_together(b.withColumnRenamed("_g2", "group")).withColumnRenamed("pairs", "pairs_second")
+    both = pairs_together(crossed).withColumnRenamed("pairs", "pairs_both")
     n_shared = shared.agg(F.count(F.lit(1)).cast("bigint").alias("n_sequences"))
     row = n_shared.withColumn("_one", F.lit(1))
     for part in (pairs_a, pairs_b, both):
         row = row.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
     return row.select(
         "n_sequences",
-        F.coalesce("pairs_first", F.lit(0)).alias("pairs_first"),
-        F.coalesce("pairs_second", F.lit(0)).alias("pairs_second"),
-        F.coalesce("pairs_both", F.lit(0)).alias("pairs_both"),
+        "pairs_first",
+        "pairs_second",
+        "pairs_both",
         F.try_divide(F.col("pairs_both"), F.col("pairs_first")).alias("precision"),
         F.try_divide(F.col("pairs_both"), F.col("pairs_second")).alias("recall"),
     )
