@@ -90,26 +90,26 @@ def hourly_hit_counts_stream(
 def run_progress_stream(spark: SparkSession, hits_path: str, runs: DataFrame, out_dir: str) -> DataFrame:
     """Rows, distinct queries and first and last report time of every run, as hits arrive.
 
-    The streaming state is keyed by (run, query): a count and the least and
-    greatest report time of each. Distinct queries per run are then a plain
-    count of keys, so no run's queries are ever gathered into one state value,
+    Each batch stores one row per (run, query) that it brought, and these add up when they are
+    read. So the stream keeps no state, no run's queries are ever gathered into one value,
     and late rows of any age still count.
     """
-    hits = read_stream(spark, hits_path, HITS_SCHEMA)
-    per_query = hits.groupBy("run_id", "query_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.min("reported_at").alias("first_reported_at"),
-        F.max("reported_at").alias("last_reported_at"),
-    )
+
+    def per_query(hits: DataFrame) -> DataFrame:
+        return hits.groupBy("run_id", "query_id").agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+            F.min("reported_at").alias("first_reported_at"),
+            F.max("reported_at").alias("last_reported_at"),
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/updates", batch_id)
+        write_batch(per_query(batch), f"{out_dir}/updates", batch_id)
 
-    run_to_end(_start(per_query, handle, out_dir, "update"))
-    state = latest_per_key(read_batches(spark, f"{out_dir}/updates", per_query.schema), ["run_id", "query_id"])
-    progress = state.groupBy("run_id").agg(
+    run_to_end(_start(read_stream(spark, hits_path, HITS_SCHEMA), handle, out_dir))
+    schema = per_query(spark.createDataFrame([], HITS_SCHEMA)).schema
+    progress = read_batches(spark, f"{out_dir}/updates", schema).groupBy("run_id").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count("query_id").cast("bigint").alias("n_queries"),
+        F.count_distinct("query_id").cast("bigint").alias("n_queries"),
         F.min("first_reported_at").alias("first_reported_at"),
         F.max("last_reported_at").alias("last_reported_at"),
     )
