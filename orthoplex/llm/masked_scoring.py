@@ -175,25 +175,27 @@ def hidden(model: Model, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.maximum(total, 0)
 
 
-def by_class(target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class with the rows whose target word is in it."""
-    owner = target // CLASS_WORDS
-    order = np.argsort(owner, kind="stable")
-    ends = np.cumsum(np.bincount(owner, minlength=CLASSES))
-    return ((c, order[a:b]) for c, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if b > a)
+def by_class(target: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each class with the rows whose target word is in it, for sorted targets."""
+    ends = np.searchsorted(target, np.arange(0, VOCABULARY + 1, CLASS_WORDS))
+    return ((c, slice(ends[c], ends[c + 1])) for c in np.flatnonzero(np.diff(ends)))
 
 
 def log_likelihood(model: Model, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Log-probability of the word at each position, given those around it."""
-    h, target = hidden(model, flat, at), flat[at]
-    found = log_softmax_at(h @ model["class"] + model["class_bias"], target // CLASS_WORDS)
+    order = np.argsort(flat[at], kind="stable")
+    h, target = hidden(model, flat, at[order]), flat[at[order]]
+    sorted_found = log_softmax_at(h @ model["class"] + model["class_bias"], target // CLASS_WORDS)
     for c, rows in by_class(target):
-        found[rows] += log_softmax_at(h[rows] @ model["word"][c] + model["word_bias"][c], target[rows] % CLASS_WORDS)
+        sorted_found[rows] += log_softmax_at(h[rows] @ model["word"][c] + model["word_bias"][c], target[rows] % CLASS_WORDS)
+    found = np.empty_like(sorted_found)
+    found[order] = sorted_found
     return found
 
 
 def train_step(model: Model, past: Model, flat: np.ndarray, at: np.ndarray) -> None:
     """One gradient step on some positions; ``past`` holds sums of squared gradients."""
+    at = at[np.argsort(flat[at], kind="stable")]  # words of a class lie together
     h, target = hidden(model, flat, at), flat[at]
     grad = {name: np.zeros_like(model[name]) for name in ("word", "word_bias")}
     error = softmax(h @ model["class"] + model["class_bias"])
@@ -203,7 +205,7 @@ def train_step(model: Model, past: Model, flat: np.ndarray, at: np.ndarray) -> N
     back = error @ model["class"].T
     for c, rows in by_class(target):
         error = softmax(h[rows] @ model["word"][c] + model["word_bias"][c])
-        error[np.arange(len(rows)), target[rows] % CLASS_WORDS] -= 1
+        error[np.arange(len(error)), target[rows] % CLASS_WORDS] -= 1
         error /= len(at)
         grad["word"][c], grad["word_bias"][c] = h[rows].T @ error, error.sum(axis=0)
         back[rows] += error @ model["word"][c].T
@@ -212,12 +214,12 @@ def train_step(model: Model, past: Model, flat: np.ndarray, at: np.ndarray) -> N
     for name, g in grad.items():
         past[name] += g * g
         model[name] -= STEP * g / (np.sqrt(past[name]) + 1e-8)
-    for k, reach in enumerate(REACH):  # only the rows of words that occur here
-        seen, row = np.unique(flat[at + reach], return_inverse=True)
-        g = np.zeros((len(seen), HIDDEN), np.float32)
-        np.add.at(g, row, back)
-        past["context"][k][seen] += g * g
-        model["context"][k][seen] -= STEP * g / (np.sqrt(past["context"][k][seen]) + 1e-8)
+    columns = np.ascontiguousarray(back.T, np.float64)
+    for k, reach in enumerate(REACH):  # rows of words that do not occur here have no gradient and stay
+        around = flat[at + reach]
+        g = np.stack([np.bincount(around, column, VOCABULARY + 1) for column in columns], axis=1).astype(np.float32)
+        past["context"][k] += g * g
+        model["context"][k] -= STEP * g / (np.sqrt(past["context"][k]) + 1e-8)
 
 
 def documents_of(batch: pa.RecordBatch) -> list[np.ndarray]:
