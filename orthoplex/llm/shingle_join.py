@@ -1,8 +1,8 @@
 """Exact Jaccard join of texts on word shingles, with signature trees.
 
 Texts with equal shingle sets are one from the start. Two different sets that reach the
-threshold differ in few shingles, so when the hash range is cut into one part more than
-that, they agree on a whole part, and mostly on a third of them. The checksums of parts are keys, and sets that share keys
+threshold differ in few shingles, so when the hash range is cut into more parts than
+that, they agree on a whole part. The checksums of parts are keys, and sets that share keys
 form families, which are small. A signature tree compares the sets of a family: its nodes
 hold the union of the bitmaps below them and the range of their sizes, and pairs of nodes
 are followed down only while their sets could still overlap enough.
@@ -11,12 +11,13 @@ are followed down only while their sets could still overlap enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from orthoplex.llm.common import load, staged
 from orthoplex.operators.graph import connected_components
@@ -26,13 +27,9 @@ WORDS = 3
 PERCENT = 90
 # A size class ends at this multiple of its start.
 CLASS_GROWTH = 1.5
-# Parts that give keys. Sets with as many parts at most share one for sure; of more parts, linked
-# sets agree on each with odds of 0.37 or better, and on none of these with odds below 3e-10.
-MOST_KEYS = 48
-# Up to this many parts, sets are cut anew until no part is empty, which loses no link. More
-# parts are cut twice at most: linked sets then share only empty parts at odds below 1e-9.
-SURE_PARTS = 12
-# Cuts after which a set too small for its parts is given up.
+# With this many parts or fewer, cutting anew is cheaper than spare parts for the empty ones.
+FEW_PARTS = 12
+# Cuts with too many empty parts after which every shingle gives a key of its own.
 MOST_CUTS = 64
 # Shingles on one page of a family; a set counts as PAGE_LEAST at least.
 PAGE_SHINGLES = 400_000
@@ -77,41 +74,58 @@ def most_different(size: int, percent: int) -> int:
     return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
 
 
+@cache
+def part_count(least: int, different: int) -> int:
+    """Parts of which sets of ``least`` shingles or more mostly fill more than ``different``."""
+    parts = different + 1
+    while parts > FEW_PARTS and parts * (1 - (1 - 1 / parts) ** least) < different + 1 + parts**0.5 / 4 and parts < 2 * least:
+        parts += 1 + parts // 200
+    return parts
+
+
+def class_keys(shingles: np.ndarray, least: int, different: int) -> list[np.ndarray]:
+    """Keys of a set for the size class that starts at ``least``.
+
+    Linked sets of the class differ in ``different`` shingles at most, and so in as many parts
+    of a cut at most. Empty parts give no key, as sets with nothing in common share them. A set
+    that fills more parts than ``different`` therefore shares the key of one with every partner
+    that was cut the same way. Until it does, it is cut anew, and so are its partners or they
+    have stopped at an earlier cut, where the same holds. Should no cut do, single shingles are
+    keys, of which linked sets always share one.
+    """
+    parts, label = part_count(least, different), (MOST_CUTS + 1) * least
+    edges = (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64)
+    keys, values = [], shingles
+    for turn in range(MOST_CUTS if least > different else 0):
+        cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]]).astype(np.int64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values), dtype=np.uint64)])
+        full = np.flatnonzero(cuts[1:] > cuts[:-1])
+        keys.append(mixed(sums[cuts[full + 1]] - sums[cuts[full]] + mixed(full.astype(np.uint64)) + np.uint64(label + turn)))
+        if len(full) > different:
+            return keys
+        values = np.sort(mixed(values + np.uint64(1)))
+    return [*keys, mixed(shingles + np.uint64(label + MOST_CUTS))]
+
+
 def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of which any two linked sets share one.
+    """Keys of which any two different linked sets share one.
 
-    A set has keys for its own size class, and for the class below when a partner may be
-    there. Empty parts give no key, as sets with nothing in common share them; a set that
-    has some gets keys of further cuts as well. Once a cut leaves one of two linked sets no
-    empty part, they share a key of that cut.
+    A set has keys for its own size class, and for those below where a partner may be.
     """
     size, low = len(shingles), 1
-    classes: list[tuple[int, int]] = []
+    keys: list[np.ndarray] = []
     while low <= size:
         high = int(low * CLASS_GROWTH) + 1
-        if size < high or -(-size * percent // 100) < high <= size:
-            classes.append((low, most_different(high - 1, percent) + 1))
+        different = most_different(high - 1, percent)
+        # Without a difference, sets of this size link only when equal.
+        if different and (size < high or -(-size * percent // 100) < high):
+            keys += class_keys(shingles, low, different)
         low = high
-    keys = []
-    for label, parts in classes:
-        if parts == 1:
-            continue  # sets of this size link only when equal
-        values = shingles
-        for turn in range(MOST_CUTS if parts <= SURE_PARTS else 2):
-            edges = (np.arange(1, min(parts, MOST_KEYS + 1)) * (2.0**64 / parts)).astype(np.uint64)
-            cuts = np.concatenate([[0], np.searchsorted(values, edges), [size] * (parts <= MOST_KEYS)]).astype(np.int64)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values), dtype=np.uint64)])
-            full = cuts[1:] > cuts[:-1]
-            tag = np.uint64(MOST_CUTS * label + turn)
-            keys.append(mixed((sums[cuts[1:]] - sums[cuts[:-1]])[full] + mixed(np.flatnonzero(full).astype(np.uint64)) + tag))
-            if full.all():
-                break
-            values = np.sort(mixed(values + np.uint64(1)))
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def set_id(shingles: np.ndarray) -> int:
-    return int(np.uint64(xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
+def set_id(shingles: np.ndarray) -> bytes:
+    return xxh3_128_digest(shingles.tobytes())
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -131,13 +145,13 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 [
                     batch["doc_id"],
                     pa.array(sizes, pa.int64()),
-                    pa.array(ids, pa.int64()),
+                    pa.array(ids, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *keys])),
                 ],
                 ["doc_id", "n_shingles", "set_id", "keys"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id binary, keys array<long>")
 
 
 def bitmaps(sets: list[np.ndarray]) -> tuple[np.ndarray, int]:
@@ -199,26 +213,29 @@ def tree_links(sets: list[np.ndarray], percent: int, cut: int) -> tuple[np.ndarr
 
 
 def families(sets: DataFrame) -> DataFrame:
-    """``set_id, family`` of the sets that share a key with another one."""
-    keyed = sets.dropDuplicates(["set_id"]).select("set_id", F.explode("keys").alias("key"))
+    """``node, family`` of the sets that share a key with another one.
+
+    A node is a short form of ``set_id``. Two sets with the same one only join their families.
+    """
+    keyed = sets.dropDuplicates(["set_id"]).select(F.xxhash64("set_id").alias("node"), F.explode("keys").alias("key"))
     # Each set is tied to the one before it under the same key, so a frequent key stays linear.
-    before = F.lag("set_id").over(Window.partitionBy("key").orderBy("set_id"))
-    ties = keyed.select(F.col("set_id").alias("src"), before.alias("dst")).where("dst is not null and src != dst")
+    before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
+    ties = keyed.select(F.col("node").alias("src"), before.alias("dst")).where("dst is not null and src != dst")
     ties = staged(ties.distinct(), "shingle_ties")
-    return connected_components(ties).select(F.col("vertex").alias("set_id"), F.col("label").alias("family"))
+    return connected_components(ties).select(F.col("vertex").alias("node"), F.col("label").alias("family"))
 
 
-def family_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """``set_id, other, links``: each linked set, one that it is connected to, and its number of links.
+def family_links(docs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``set_id, _id, other, other_id, links``: each linked set, one that it is connected to, and its number of links.
 
-    Large families are laid out on pages by set size, and every two pages whose sizes allow a
-    link meet in a task of their own, which reads two pages at most.
+    ``texts`` has the size and the least doc_id of every different set. Large families are laid
+    out on pages by set size, and every two pages whose sizes allow a link meet in a task of
+    their own, which reads two pages at most.
     """
-    texts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("_id"), F.first("n_shingles").alias("size"))
     weight = F.sum(F.greatest("size", F.lit(PAGE_LEAST)))
     so_far = weight.over(Window.partitionBy("family").orderBy("size", "set_id"))
     page = F.floor(so_far / PAGE_SHINGLES).cast("int")
-    placed = staged(families(sets).join(texts, "set_id").withColumn("page", page), "shingle_families")
+    placed = staged(families(sets).join(texts.withColumn("node", F.xxhash64("set_id")), "node").withColumn("page", page), "shingle_families")
     pages = placed.groupBy("family", "page").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     low, high = pages.alias("low"), pages.alias("high")
     meetings = low.join(high, "family").where(
@@ -229,10 +246,15 @@ def family_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     # Families grow with the documents, so both sides are shuffled at every size.
     members = placed.hint("merge").join(docs.select(F.col("doc_id").alias("_doc"), "text"), F.col("_id").eqNullSafe(F.col("_doc")))
 
+    linked = pa.schema(
+        [("set_id", pa.binary()), ("_id", pa.int64()), ("other", pa.binary()), ("other_id", pa.int64()), ("links", pa.int64())]
+    )
+
     def link(group: pa.Table) -> pa.Table:
         shingles_of = Shingler(words)
         pages_here = group["page"].to_numpy()
-        found: dict[int, tuple[int, np.ndarray]] = {}
+        found: dict[bytes, tuple[int, np.ndarray]] = {}
+        doc_ids = dict(zip(group["set_id"].to_pylist(), group["_id"].to_pylist()))
         for page, expected, text in zip(pages_here, group["set_id"].to_pylist(), group["text"]):
             shingles = shingles_of(text.as_py())
             if len(shingles) and set_id(shingles) == expected:  # not another text that repeats the doc_id
@@ -240,7 +262,7 @@ def family_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
         ids = sorted(found, key=lambda i: found[i][0])
         first = found[ids[0]][0] if ids else 0
         cut = sum(found[i][0] == first for i in ids) % max(len(ids), 1)
-        rows: dict[str, list] = {"set_id": [], "other": [], "links": []}
+        rows: dict[str, list] = {c: [] for c in linked.names}
         if len(ids) > 1 and (cut or group["low_page"][0] == group["high_page"][0]):
             a, b = tree_links([found[i][1] for i in ids], percent, cut)
             degree = np.bincount(np.concatenate([a, b]), minlength=len(ids))
@@ -251,12 +273,15 @@ def family_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
                 np.minimum.at(root, b, least)
                 root = root[root]
             for i in np.flatnonzero(degree):
-                for column, value in zip(rows.values(), (ids[i], ids[root[i]], int(degree[i]))):
+                one, other = ids[i], ids[root[i]]
+                for column, value in zip(rows.values(), (one, doc_ids[one], other, doc_ids[other], int(degree[i]))):
                     column.append(value)
-        return pa.table(rows, pa.schema([(c, pa.int64()) for c in rows]))
+        return pa.table(rows, linked)
 
-    met = members.join(seats, ["family", "page"]).select("family", "low_page", "high_page", "page", "set_id", "text")
-    return met.groupBy("family", "low_page", "high_page").applyInArrow(link, "set_id long, other long, links long")
+    met = members.join(seats, ["family", "page"]).select("family", "low_page", "high_page", "page", "set_id", "_id", "text")
+    return met.groupBy("family", "low_page", "high_page").applyInArrow(
+        link, "set_id binary, _id long, other binary, other_id long, links long"
+    )
 
 
 def linked_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -268,18 +293,24 @@ def linked_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     shingles and are linked with nothing. Repeated rows are copies of each other.
     """
     sets = staged(shingle_sets(docs, words, percent), "shingle_sets")
-    links = staged(family_links(docs, sets, words, percent), "shingle_links")
-    groups = connected_components(links.select(F.col("set_id").alias("src"), F.col("other").alias("dst")))
+    texts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("_id"), F.first("n_shingles").alias("size"))
+    texts = staged(texts, "shingle_texts")
+    links = staged(family_links(docs, sets, texts, words, percent), "shingle_links")
+
+    def vertex(doc_id: str, set_id: str) -> Column:
+        """Sets in the order of their least doc_id, so the least of a component names it."""
+        return F.struct(F.col(doc_id).isNull().alias("nameless"), F.col(doc_id).alias("id"), F.col(set_id).alias("set_id"))
+
+    groups = connected_components(links.select(vertex("_id", "set_id").alias("src"), vertex("other_id", "other").alias("dst")))
+    groups = groups.select(F.col("vertex.set_id").alias("set_id"), F.col("label.id").alias("least"))
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("n_links"))
-    classes = degrees.join(groups.withColumnRenamed("vertex", "set_id"), "set_id")
-    rows = sets.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
-    # A document without shingles is a class of its own; spreading those keeps them out of one task.
-    rows = rows.withColumns(
-        {"_class": F.coalesce("label", "set_id", "doc_id"), "_empty": F.col("set_id").isNull(), "n_links": F.coalesce("n_links", F.lit(0))}
+    classes = texts.join(degrees.join(groups, "set_id"), "set_id", "left").select(
+        "set_id", F.coalesce("least", "_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
-    rows = staged(rows.select("doc_id", "n_shingles", "n_links", "_class", "_empty"), "shingle_classes")
-    least = rows.groupBy("_class", "_empty").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(least, ["_class", "_empty"], "left").select("doc_id", "n_shingles", "component_id", "n_links")
+    # Once written, the classes are a plain side of the join, and Spark can split a text with many copies.
+    with_words = sets.select("doc_id", "n_shingles", "set_id").join(staged(classes, "shingle_classes"), "set_id").drop("set_id")
+    without = sets.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    return with_words.unionByName(without).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
