@@ -3,9 +3,10 @@
 Texts with equal shingle sets are one from the start. Two different sets that reach the
 threshold differ in few shingles, so when the hash range is cut into more parts than
 that, they agree on a whole part. The checksums of parts are keys, and sets that share keys
-form families, which are small. A signature tree compares the sets of a family: its nodes
-hold the union of the bitmaps below them and the range of their sizes, and pairs of nodes
-are followed down only while their sets could still overlap enough.
+form families. These are small, as common phrases are left out of the parts at first. A
+signature tree compares the sets of a family: its nodes hold the union of the bitmaps below
+them and the range of their sizes, and pairs of nodes are followed down only while their sets
+could still overlap enough.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ CLASS_GROWTH = 1.5
 FEW_PARTS = 12
 # Cuts with too many empty parts after which every shingle gives a key of its own.
 MOST_CUTS = 64
+# So many of the cuts leave out common shingles.
+RARE_CUTS = 2
+# Shingles count as common if this many of a sample of texts have them.
+SAMPLE_TEXTS, COMMON_TEXTS, MOST_COMMON = 5000, 3, 200_000
 # Shingles on one page of a family; a set counts as PAGE_LEAST at least.
 PAGE_SHINGLES = 400_000
 PAGE_LEAST = 400
@@ -69,57 +74,66 @@ class Shingler:
         return np.unique(joined)
 
 
-def most_different(size: int, percent: int) -> int:
-    """Most shingles in just one of two linked sets, the smaller of at most ``size``."""
-    return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
+def most_different(size: int, percent: int, most: int | None = None) -> int:
+    """Most shingles in just one of two linked sets, the smaller of at most ``size``, the larger of at most ``most``."""
+    return (size + (size * 100 // percent if most is None else most)) * (100 - percent) // (100 + percent)
 
 
 @cache
-def part_count(least: int, different: int) -> int:
-    """Parts of which sets of ``least`` shingles or more mostly fill more than ``different``."""
+def part_count(most: int, different: int) -> int:
+    """Parts of which sets of up to ``most`` shingles mostly fill more than they can differ in, ``different`` for the largest."""
     parts = different + 1
-    while parts > FEW_PARTS and parts * (1 - (1 - 1 / parts) ** least) < different + 1 + parts**0.5 / 4 and parts < 2 * least:
+    while parts > FEW_PARTS and parts * (1 - (1 - 1 / parts) ** most) < different + 1 + parts**0.5 / 4 and parts < 2 * most:
         parts += 1 + parts // 200
     return parts
 
 
-def class_keys(shingles: np.ndarray, least: int, different: int) -> list[np.ndarray]:
-    """Keys of a set for the size class that starts at ``least``.
+def class_keys(shingles: np.ndarray, rare: np.ndarray, least: int, most: int, percent: int) -> list[np.ndarray]:
+    """Keys of a set for the links whose smaller set has from ``least`` to ``most`` shingles.
 
-    Linked sets of the class differ in ``different`` shingles at most, and so in as many parts
-    of a cut at most. Empty parts give no key, as sets with nothing in common share them. A set
-    that fills more parts than ``different`` therefore shares the key of one with every partner
-    that was cut the same way. Until it does, it is cut anew, and so are its partners or they
-    have stopped at an earlier cut, where the same holds. Should no cut do, single shingles are
-    keys, of which linked sets always share one.
+    The set and such a partner differ in ``different`` shingles at most, and so in as many
+    parts of a cut at most. Empty parts give no key, as sets with nothing in common share them. A set
+    that fills more parts than ``different`` therefore agrees in one with every partner that was cut
+    the same way. All filled parts before the first such one differ, so it is among the first
+    ``different + 1`` that either set fills, and no others need a key. Until a set fills that many,
+    it is cut anew, and so are its partners or they have stopped at an earlier cut, where the same
+    holds. Should no cut do, single shingles are keys, of which linked sets always share one.
+
+    The first cuts are of the ``rare`` shingles alone, in which linked sets differ no more than in all.
+    A part that holds just a common phrase would tie texts that have nothing else in common.
     """
-    parts, label = part_count(least, different), (MOST_CUTS + 1) * least
+    size, widest = len(shingles), most_different(most, percent)
+    different = most_different(size, percent) if size <= most else most_different(most, percent, size)
+    parts, label = part_count(most, widest), (MOST_CUTS + 1) * least
     edges = (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64)
-    keys, values = [], shingles
-    for turn in range(MOST_CUTS if least > different else 0):
+    keys, values = [], rare
+    for turn in range(MOST_CUTS if least > widest else 0):
         cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]]).astype(np.int64)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values), dtype=np.uint64)])
-        full = np.flatnonzero(cuts[1:] > cuts[:-1])
+        full = np.flatnonzero(cuts[1:] > cuts[:-1])[: different + 1]
         keys.append(mixed(sums[cuts[full + 1]] - sums[cuts[full]] + mixed(full.astype(np.uint64)) + np.uint64(label + turn)))
         if len(full) > different:
             return keys
-        values = np.sort(mixed(values + np.uint64(1)))
+        values = shingles if turn == RARE_CUTS - 1 else np.sort(mixed(values + np.uint64(1)))
     return [*keys, mixed(shingles + np.uint64(label + MOST_CUTS))]
 
 
-def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def part_keys(shingles: np.ndarray, percent: int = PERCENT, common: np.ndarray | None = None) -> np.ndarray:
     """Keys of which any two different linked sets share one.
 
-    A set has keys for its own size class, and for those below where a partner may be.
+    A set has keys for its own size class, and for those below where a partner may be. ``common``
+    has shingles of many texts in ascending order, the same ones for all sets; which they are
+    changes how many unrelated sets share a key, but no link.
     """
-    size, low = len(shingles), 1
+    size, low, rare = len(shingles), 1, shingles
+    if common is not None and len(common):
+        rare = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
     keys: list[np.ndarray] = []
     while low <= size:
         high = int(low * CLASS_GROWTH) + 1
-        different = most_different(high - 1, percent)
         # Without a difference, sets of this size link only when equal.
-        if different and (size < high or -(-size * percent // 100) < high):
-            keys += class_keys(shingles, low, different)
+        if most_different(high - 1, percent) and (size < high or -(-size * percent // 100) < high):
+            keys += class_keys(shingles, rare, low, high - 1, percent)
         low = high
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
@@ -128,30 +142,74 @@ def set_id(shingles: np.ndarray) -> bytes:
     return xxh3_128_digest(shingles.tobytes())
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, keys`` of every text; ``set_id`` is NULL for an empty set."""
+def node_of(set_id: bytes) -> int:
+    """A short form of a set id. Two sets with the same one only join their families."""
+    return int.from_bytes(set_id[:8], "little", signed=True)
+
+
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, n_shingles, set_id, node`` of every text; the last two are NULL for an empty set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles_of = Shingler(words)
         for batch in batches:
-            sizes, ids, keys = [], [], []
-            for text in batch["text"]:
-                found = shingles_of(text.as_py())
-                sizes.append(len(found))
-                ids.append(set_id(found) if len(found) else None)
-                keys.append(part_keys(found, percent))
-            ends = np.cumsum([0, *map(len, keys)])
+            found = [shingles_of(text.as_py()) for text in batch["text"]]
+            ids = [set_id(shingles) if len(shingles) else None for shingles in found]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
-                    pa.array(sizes, pa.int64()),
+                    pa.array(map(len, found), pa.int64()),
                     pa.array(ids, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *keys])),
+                    pa.array([i and node_of(i) for i in ids], pa.int64()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "keys"],
+                ["doc_id", "n_shingles", "set_id", "node"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id binary, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id binary, node long")
+
+
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Shingles that several different texts of a sample have, the most frequent ones at most, in ascending order."""
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles_of = Shingler(words)
+        for batch in batches:
+            found = [np.zeros(0, np.uint64), *(shingles_of(text.as_py()) for text in batch["text"])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
+
+    texts = docs.select("text").sample(min(1.0, SAMPLE_TEXTS / max(docs.count(), 1)), 1).distinct()
+    counts = texts.mapInArrow(shingled, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_TEXTS)
+    most = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow()
+    return np.sort(most["shingle"].to_numpy().view(np.uint64))
+
+
+def set_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, key`` of the shingle sets of all texts.
+
+    Keys take more room than the texts' own ids, so they are made where they are needed and
+    never stored. A task gives those of a set once, however many copies of its text it reads.
+    """
+    common = common_shingles(docs, words)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles_of, given = Shingler(words), set()
+        for batch in batches:
+            nodes, keys = [], []
+            for text in batch["text"]:
+                shingles = shingles_of(text.as_py())
+                node = node_of(set_id(shingles))
+                if node not in given:
+                    nodes.append(node)
+                    keys.append(part_keys(shingles, percent, common))
+                    given.add(node)
+            if len(given) > 1_000_000:
+                given.clear()
+            owners = np.repeat(np.array(nodes, np.int64), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owners), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))], ["node", "key"]
+            )
+
+    return docs.select("text").mapInArrow(describe, "node long, key long")
 
 
 def bitmaps(sets: list[np.ndarray]) -> tuple[np.ndarray, int]:
@@ -212,20 +270,16 @@ def tree_links(sets: list[np.ndarray], percent: int, cut: int) -> tuple[np.ndarr
     return a[wanted], b[wanted]
 
 
-def families(sets: DataFrame) -> DataFrame:
-    """``node, family`` of the sets that share a key with another one.
-
-    A node is a short form of ``set_id``. Two sets with the same one only join their families.
-    """
-    keyed = sets.dropDuplicates(["set_id"]).select(F.xxhash64("set_id").alias("node"), F.explode("keys").alias("key"))
+def families(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, family`` of the shingle sets that share a key with another one."""
     # Each set is tied to the one before it under the same key, so a frequent key stays linear.
     before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
-    ties = keyed.select(F.col("node").alias("src"), before.alias("dst")).where("dst is not null and src != dst")
+    ties = set_keys(docs, words, percent).select(F.col("node").alias("src"), before.alias("dst")).where("dst is not null and src != dst")
     ties = staged(ties.distinct(), "shingle_ties")
     return connected_components(ties).select(F.col("vertex").alias("node"), F.col("label").alias("family"))
 
 
-def family_links(docs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def family_links(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``set_id, _id, other, other_id, links``: each linked set, one that it is connected to, and its number of links.
 
     ``texts`` has the size and the least doc_id of every different set. Large families are laid
@@ -235,7 +289,7 @@ def family_links(docs: DataFrame, sets: DataFrame, texts: DataFrame, words: int,
     weight = F.sum(F.greatest("size", F.lit(PAGE_LEAST)))
     so_far = weight.over(Window.partitionBy("family").orderBy("size", "set_id"))
     page = F.floor(so_far / PAGE_SHINGLES).cast("int")
-    placed = staged(families(sets).join(texts.withColumn("node", F.xxhash64("set_id")), "node").withColumn("page", page), "shingle_families")
+    placed = staged(families(docs, words, percent).join(texts, "node").withColumn("page", page), "shingle_families")
     pages = placed.groupBy("family", "page").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     low, high = pages.alias("low"), pages.alias("high")
     meetings = low.join(high, "family").where(
@@ -292,10 +346,10 @@ def linked_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     with equal sets are linked without being counted. NULL, empty and blank texts have no
     shingles and are linked with nothing. Repeated rows are copies of each other.
     """
-    sets = staged(shingle_sets(docs, words, percent), "shingle_sets")
-    texts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("_id"), F.first("n_shingles").alias("size"))
+    sets = staged(shingle_sets(docs, words), "shingle_sets")
+    texts = sets.where("set_id is not null").groupBy("set_id", "node").agg(F.min("doc_id").alias("_id"), F.first("n_shingles").alias("size"))
     texts = staged(texts, "shingle_texts")
-    links = staged(family_links(docs, sets, texts, words, percent), "shingle_links")
+    links = staged(family_links(docs, texts, words, percent), "shingle_links")
 
     def vertex(doc_id: str, set_id: str) -> Column:
         """Sets in the order of their least doc_id, so the least of a component names it."""
