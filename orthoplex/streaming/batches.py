@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Files of a backlog are taken up together until they reach this size. Every batch has a fixed
+# cost, so the cost of a backlog follows its size and not its number of files.
+BATCH_BYTES = 1 << 30
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A file stream over the Parquet table at ``path`` with a declared schema.
 
     A single-file table is read through its folder with a filter on the file
     name, since a stream source must be a folder.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     path = path.rstrip("/")
     if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, name = path.rsplit("/", 1)

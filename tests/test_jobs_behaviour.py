@@ -15,6 +15,7 @@ from orthoplex.plans.tables import load_hits, load_search_runs
 from orthoplex.sources.hit_store import HitStore
 from orthoplex.sources.hits import invalid_hits, valid_hits
 from orthoplex.operators.runs import latest_run_hits
+from orthoplex.streaming import batches
 from orthoplex.streaming import hits as sh
 
 from helpers import bag
@@ -37,7 +38,8 @@ def test_pair_inference_resumes_after_a_stop(spark, small, scratch):
     assert bag(rows.collect()) == bag(fresh.collect())
 
 
-def test_stream_validation_is_exactly_once_across_restarts(spark, small, scratch):
+def test_stream_validation_is_exactly_once_across_restarts(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "BATCH_BYTES", 1)
     src = f"{scratch}/src"
     hits = load_hits(spark, small)
     # Three input files arrive one per batch.
@@ -60,6 +62,12 @@ def test_stream_validation_is_exactly_once_across_restarts(spark, small, scratch
     assert sh.read_quarantine(spark, out).count() == invalid_hits(hits).count()
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, small, scratch):
+    load_hits(spark, small).repartition(6).write.parquet(f"{scratch}/hits")
+    assert sh.validate_hits_stream(spark, f"{scratch}/hits", f"{scratch}/out").count() == valid_hits(load_hits(spark, small)).count()
+    assert len([name for name in os.listdir(f"{scratch}/out/hits") if name.startswith("batch_id=")]) == 1
+
+
 @pytest.mark.parametrize(
     ("table", "key", "stream", "batch"),
     [
