@@ -1,6 +1,7 @@
 """The inferred pair graph: connected components and Markov clustering.
 
-Both are iterative DataFrame jobs. Every round is one set of joins and
+Both are iterative DataFrame jobs; Markov clustering takes only large components that way, and
+clusters each small one in a task. Every round is one set of joins and
 aggregates keyed by vertex, its result checkpointed into the session's
 checkpoint folder so the plan stays one round deep and a lost executor never
 replays earlier rounds. The Spark driver reads only one number per round to decide
@@ -9,11 +10,16 @@ whether to stop.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orthoplex.schemas import PAIR_KINDS
 
+# Components of up to so many vertices are clustered as one matrix in a task.
+MATRIX_VERTICES = 1000
+
 
 def pair_edges(rows: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` for both directions of every inferred pair row.
@@ -88,6 +94,56 @@ def _normalize_columns(m: DataFrame) -> DataFrame:
     return m.join(sums, "dst").select("src", "dst", (F.col("weight") / F.col("_col")).alias("weight"))
 
 
+def markov_matrix(
+    weights: np.ndarray, inflation: float, prune_below: float, max_rounds: int, tolerance: float
+) -> tuple[np.ndarray, bool]:
+    """The final matrix of Markov clustering from one of weights, and whether it settled."""
+
+    def normalized(columns: np.ndarray) -> np.ndarray:
+        sums = columns.sum(axis=0)
+        return columns / np.where(sums > 0, sums, 1)
+
+    np.fill_diagonal(weights, weights.max(axis=0))
+    m = normalized(weights)
+    for _ in range(max_rounds):
+        inflated = (m @ m) ** inflation
+        inflated[inflated < prune_below * inflated.max(axis=0)] = 0
+        before, m = m, normalized(inflated)
+        if np.abs(m - before).max() <= tolerance:
+            return m, True
+    return m, False
+
+
+def _clusters_in_task(edges: DataFrame, inflation: float, prune_below: float, max_rounds: int, tolerance: float) -> DataFrame:
+    """``(vertex, label, settled)`` of components given as ``(component, src, dst, weight)``."""
+
+    def cluster(component: pa.Table) -> pa.Table:
+        # Vertices in ascending order, so that the result doesn't depend on the order of the rows.
+        names = sorted({v for end in ("src", "dst") for v in component[end].to_pylist()})
+        at = {name: i for i, name in enumerate(names)}
+        weights = np.zeros((len(names), len(names)))
+        src, dst = ([at[v] for v in component[end].to_pylist()] for end in ("src", "dst"))
+        weights[src, dst] = component["weight"].to_numpy()
+        m, settled = markov_matrix(weights, inflation, prune_below, max_rounds, tolerance)
+        a, b = np.nonzero(m)
+        label, before = np.arange(len(names)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            np.minimum.at(label, a, before[b])
+            np.minimum.at(label, b, before[a])
+        vertex = component.schema.field("src").type
+        return pa.table(
+            {
+                "vertex": pa.array(names, vertex),
+                "label": pa.array([names[i] for i in label], vertex),
+                "settled": pa.array([settled] * len(names)),
+            }
+        )
+
+    vertex = edges.schema["src"].dataType.simpleString()
+    return edges.groupBy("component").applyInArrow(cluster, f"vertex {vertex}, label {vertex}, settled boolean")
+
+
 def markov_clusters(
     edges: DataFrame,
     inflation: float = 2.0,
@@ -99,7 +155,8 @@ def markov_clusters(
 
     The matrix is a sparse ``(src, dst, weight)`` table with one column per
     vertex, self-loops weighted by the column's heaviest edge, and columns
-    normalized to sum 1. Each round expands (sparse matrix square: a join on
+    normalized to sum 1. Components don't affect each other, so each settles by itself, and those
+    of up to ``MATRIX_VERTICES`` vertices do so within a task. Each round expands (sparse matrix square: a join on
     the shared index and a sum per cell), inflates (entrywise power, then
     column normalization) and drops entries below ``prune_below`` times the heaviest of their
     column, so that the equal entries of a large family all stay. An error is raised when
@@ -111,7 +168,30 @@ def markov_clusters(
     weights = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
         F.max("weight").alias("weight")
     )
-    weights = weights.where(F.col("weight") > 0)
+    weights = weights.where(F.col("weight") > 0).checkpoint()
+    components = connected_components(weights)
+    small = components.groupBy("label").agg((F.count(F.lit(1)) <= MATRIX_VERTICES).alias("small"))
+    placed = components.join(small, "label").select(F.col("vertex").alias("src"), F.col("label").alias("component"), "small")
+    weights = weights.join(placed, "src")
+    found = _clusters_in_task(
+        weights.where("small").select("component", "src", "dst", "weight"), inflation, prune_below, max_rounds, tolerance
+    ).checkpoint()
+    if not found.where("not settled").isEmpty():
+        raise RuntimeError(f"clusters did not settle in {max_rounds} rounds")
+    labels = found.select("vertex", "label")
+    large = weights.where("not small").select("src", "dst", "weight")
+    if not large.isEmpty():
+        labels = labels.unionByName(_clusters_by_rounds(large, inflation, prune_below, max_rounds, tolerance))
+    vertices = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
+    return vertices.join(labels, "vertex", "left").select(
+        "vertex", F.coalesce("label", "vertex").alias("cluster_id")
+    )
+
+
+def _clusters_by_rounds(
+    weights: DataFrame, inflation: float, prune_below: float, max_rounds: int, tolerance: float
+) -> DataFrame:
+    """``(vertex, label)`` of Markov clustering with one set of joins per round, without clusters of one vertex."""
     loops = weights.groupBy("dst").agg(F.max("weight").alias("weight")).select(
         F.col("dst").alias("src"), "dst", "weight"
     )
@@ -138,8 +218,4 @@ def markov_clusters(
     attractor_edges = m.select("src", "dst", "weight").unionByName(
         m.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
-    labels = connected_components(attractor_edges)
-    vertices = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
-    return vertices.join(labels, "vertex", "left").select(
-        "vertex", F.coalesce("label", "vertex").alias("cluster_id")
-    )
+    return connected_components(attractor_edges)

@@ -161,6 +161,25 @@ def test_markov_clusters_cover_every_vertex_and_refine_components(spark):
     assert len(set(comps.values())) == 2
 
 
+def test_components_settle_each_by_itself_and_as_in_joint_rounds(spark, monkeypatch):
+    import random
+
+    from orthoplex.operators import graph
+
+    pick = random.Random(7)
+    families = [[f"f{f}s{i}" for i in range(pick.randrange(2, 9))] for f in range(12)]
+    edges = [(a, b, pick.uniform(0.2, 2)) for names in families for a, b in zip(names, names[1:])]
+    edges += [(*pick.sample(names, 2), pick.uniform(0.2, 2)) for names in families for _ in range(4)]
+    both = spark.createDataFrame(edges + [(b, a, w) for a, b, w in edges], "src string, dst string, weight double")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(graph, "_clusters_by_rounds", None)  # small components need no joint rounds
+        alone = bag(graph.markov_clusters(both).collect())
+    monkeypatch.setattr(graph, "MATRIX_VERTICES", 0)
+    assert alone == bag(graph.markov_clusters(both).collect())
+    assert len({cluster for _, cluster in alone}) >= 12
+
+
 def test_classifier_beats_the_evalue_ranking(spark, data_root):
     from orthoplex.operators.classifier import fit_ortholog_classifier
     from orthoplex.plans.pair_jobs import _repaired
