@@ -7,6 +7,8 @@ partial row per task, not one task holding all of its rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -286,8 +288,9 @@ def hit_count_cube(hits: DataFrame, min_exp: int | None, cutoffs: Cutoffs = DEFA
 
     All rows count; ``significant`` is NULL for invalid ones. ``min_exp`` is the least exponent, by which
     zero e-values are repaired. ``level`` tells the NULL of a dimension that a row sums over from one in
-    the data: it adds 4, 2 and 1 for the three dimensions in turn. One pass over the hits makes
-    all levels, and queries are made distinct in every task before they are shuffled.
+    the data: it adds 4, 2 and 1 for the three dimensions in turn. One pass over the hits counts
+    them per query, and every level sums these counts by itself, so that no task holds the
+    queries of all levels at once.
     """
     # Validity is that of the row as it came, before the repair.
     rows = repair_zero_evalues_with(hits.withColumn("_invalid", invalid_reason()), min_exp).select(
@@ -297,9 +300,16 @@ def hit_count_cube(hits: DataFrame, min_exp: int | None, cutoffs: Cutoffs = DEFA
         F.when(F.col("_invalid").isNull(), is_significant(cutoffs)).alias("significant"),
     )
     dimensions = ["query_taxon_id", "subject_taxon_id", "significant"]
-    counted = rows.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.count(F.lit(1)).alias("n_hits"),
-        F.count_distinct("query_id").alias("n_queries"),
-    )
-    return counted.select("level", *dimensions, "n_hits", "n_queries")
+    # With all rows of a query in one partition, no level shuffles more than its sums.
+    per_query = rows.repartition("query_id").groupBy(*dimensions, "query_id").agg(F.count(F.lit(1)).alias("n_hits")).checkpoint()
+
+    def counted(level: int) -> DataFrame:
+        kept = [d for bit, d in zip((4, 2, 1), dimensions) if not level & bit]
+        queries = per_query.groupBy(*kept, "query_id").agg(F.sum("n_hits").alias("n_hits"))
+        counts = queries.groupBy(*kept).agg(F.sum("n_hits").alias("n_hits"), F.count("query_id").alias("n_queries"))
+        summed_over = {d: F.lit(None).cast(rows.schema[d].dataType) for d in dimensions if d not in kept}
+        # Without hits there is no total either.
+        return counts.where("n_hits IS NOT NULL").withColumns({"level": F.lit(level), **summed_over})
+
+    columns = ["level", *dimensions, "n_hits", "n_queries"]
+    return reduce(DataFrame.unionByName, (counted(level).select(*columns) for level in range(8)))

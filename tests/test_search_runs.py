@@ -94,3 +94,19 @@ def test_no_hits_stall_no_runs(spark, scratch, rows):
     hits = [(None, None, 9, 4, 1.0, -9, 90.0, 90.0, 1, None) for _ in rows]
     spark.createDataFrame(hits, HITS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/hits")
     assert stalls.stalled_runs_stream(spark, f"{scratch}/hits", runs_df(spark, RUNS), f"{scratch}/out").count() == 0
+
+
+def test_hit_counts_of_one_level_at_a_time_equal_counting_by_hand(spark):
+    from itertools import product
+
+    from orthoplex.operators.summaries import hit_count_cube
+
+    hits = [(q, s, int(q[0]), int(s[0]), 1.0, e, 90.0, 90.0, 1, DAY) for q, s, e in [("9|a", "4|x", -9), ("9|a", "4|y", -1), ("9|b", "9|a", -9), ("4|x", "9|b", -9), ("4|x", "9|b", -9)]]
+    hits.append((None, "9|b", 4, 9, 1.0, -9, 90.0, 90.0, 1, DAY))
+    cube = hit_count_cube(spark.createDataFrame(hits, HITS_SCHEMA), -9)
+    assert "Expand" not in cube._jdf.queryExecution().toString()  # no row is copied for every level
+    want = {}
+    for (q, _, a, b, _, e, *_), summed in product(hits, product((False, True), repeat=3)):
+        key = tuple(None if out else v for v, out in zip((a, b, q and e <= -5), summed))
+        want.setdefault((sum(bit for bit, out in zip((4, 2, 1), summed) if out), *key), []).append(q)
+    assert {tuple(r) for r in cube.collect()} == {(*k, len(v), len(set(v) - {None})) for k, v in want.items()}
