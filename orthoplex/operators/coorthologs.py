@@ -9,7 +9,7 @@ routes do not multiply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orthoplex.functions.evalue import is_significant, pair_score
@@ -64,23 +64,23 @@ def coortholog_candidates(two_hop: DataFrame, three_hop: DataFrame) -> DataFrame
 def unordered_candidates(inparalogs: DataFrame, orthologs: DataFrame) -> DataFrame:
     """:func:`coortholog_candidates` computed for unordered pairs only.
 
-    Reversing a three-hop path swaps its ends, so for unordered pairs it is
-    enough to walk each ortholog in its stored direction: in-paralogs of
-    ``sequence_id_a`` against in-paralogs of ``sequence_id_b``. That halves
-    the largest join of co-ortholog inference without losing a pair.
+    Reversing a path swaps its ends, so for unordered pairs it is enough to walk each
+    ortholog in its stored direction: first from its one end to in-paralogs, then from
+    its other end, for the ortholog itself and for what the first step has reached.
     """
-    ip_xy = _both_ways(inparalogs, "x", "y")
-    orth_both = _both_ways(orthologs, "y", "z")
-    two = ip_xy.join(orth_both, "y").select(
-        F.col("x").alias("sequence_id_a"), F.col("z").alias("sequence_id_b")
+    near = _both_ways(inparalogs, "_from", "_to")
+    ends = orthologs.select(*EDGE_COLUMNS)
+    first = (
+        ends.join(near, F.col("sequence_id_a") == F.col("_from"))
+        .select(F.col("_to").alias("sequence_id_a"), "sequence_id_b")
+        .distinct()
     )
-    orth_one = orthologs.select(F.col("sequence_id_a").alias("y"), F.col("sequence_id_b").alias("z"))
-    half = ip_xy.join(orth_one, "y").select("x", "z").distinct()
-    ip_zw = _both_ways(inparalogs, "z", "w")
-    three = half.join(ip_zw, "z").select(
-        F.col("x").alias("sequence_id_a"), F.col("w").alias("sequence_id_b")
+    second = (
+        ends.unionByName(first)
+        .join(near, F.col("sequence_id_b") == F.col("_from"))
+        .select("sequence_id_a", F.col("_to").alias("sequence_id_b"))
     )
-    return _unordered(two).unionByName(_unordered(three)).distinct()
+    return _unordered(first).unionByName(_unordered(second)).distinct()
 
 
 def non_ortholog_candidates(candidates: DataFrame, orthologs: DataFrame) -> DataFrame:
@@ -91,20 +91,32 @@ def non_ortholog_candidates(candidates: DataFrame, orthologs: DataFrame) -> Data
 def candidate_hits(candidates: DataFrame, hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """Significant hits between the ends of a candidate pair, keyed by the pair.
 
-    Hits are keyed by their unordered id pair and semi-joined to the
-    candidates, so the large hit table is read and exchanged once; each row
-    keeps its direction (``_forward``: query is the smaller id).
+    Candidates are laid among the hits, once in each direction, and mark those that they meet. All
+    are exchanged by query alone: a query's hits travel together, which takes less room than a key
+    of both ids. Each row keeps its direction (``_forward``: query is the smaller id).
     """
-    sig = hits.where(is_significant(cutoffs)).select(
-        F.least("query_id", "subject_id").alias("sequence_id_a"),
-        F.greatest("query_id", "subject_id").alias("sequence_id_b"),
-        (F.col("query_id") < F.col("subject_id")).alias("_forward"),
-        "query_taxon_id",
-        "subject_taxon_id",
-        "evalue_exp",
-        "evalue_mant",
+    found = hits.where(is_significant(cutoffs)).select(
+        "query_id", "subject_id", "query_taxon_id", "subject_taxon_id", "evalue_exp", "evalue_mant", F.lit(False).alias("_wanted")
+    )
+    a, b = EDGE_COLUMNS
+    there = candidates.select(F.col(a).alias("query_id"), F.col(b).alias("subject_id"), F.lit(True).alias("_wanted"))
+    back = candidates.select(F.col(b).alias("query_id"), F.col(a).alias("subject_id"), F.lit(True).alias("_wanted"))
+    rows = found.unionByName(there.unionByName(back), allowMissingColumns=True).dropna(subset=["query_id", "subject_id"])
+    met = F.max("_wanted").over(Window.partitionBy("query_id", "subject_id"))
+    return (
+        rows.repartition("query_id")
+        .withColumn("_met", met)
+        .where(F.col("_met") & ~F.col("_wanted"))
+        .select(
+            F.least("query_id", "subject_id").alias(a),
+            F.greatest("query_id", "subject_id").alias(b),
+            (F.col("query_id") < F.col("subject_id")).alias("_forward"),
+            "query_taxon_id",
+            "subject_taxon_id",
+            "evalue_exp",
+            "evalue_mant",
+        )
     )
-    return sig.join(candidates.select(*EDGE_COLUMNS), EDGE_COLUMNS, "left_semi")
 
 
 def score_candidate_hits(on_candidates: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orthoplex.functions.evalue import is_significant
-from orthoplex.operators.hits import best_query_taxon_score
+from orthoplex.functions.evalue import evalue_key, is_significant
 from orthoplex.operators.reciprocal import (
     normalize_by_taxon_pair,
     reciprocal_join,
@@ -36,26 +35,20 @@ def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, within: Seque
     A row qualifies when it passes both gates and its mantissa is below the
     near-zero cutoff, or its (exponent, mantissa) equals the best of its
     (query, subject taxon), that best taken over all inter-taxon hits before
-    the gates. All tied rows survive. The best scores come from a map-side
-    pre-aggregated ``min`` joined back on the key, which adaptive execution can
-    split when one key is hot. With ``within``, hits compete only with those that agree in
+    the gates. All tied rows survive. With ``within``, hits compete only with those that agree in
     these columns, which come first in the result.
+
+    Hits are exchanged once, by query. A search lists the hits of a query together, so they travel
+    together too and compress well, and no query has more of them than one task can sort.
     """
-    best = best_query_taxon_score(hits, within).select(
-        *within,
-        "query_id",
-        "subject_taxon_id",
-        F.col("evalue_exp").alias("_best_exp"),
-        F.col("evalue_mant").alias("_best_mant"),
-    )
-    candidates = hits.where(
-        (F.col("query_taxon_id") != F.col("subject_taxon_id")) & is_significant(cutoffs)
-    )
-    joined = candidates.join(best, [*within, "query_id", "subject_taxon_id"])
+    keys = [*within, "query_id", "subject_taxon_id"]
+    foreign = hits.where(F.col("query_taxon_id") != F.col("subject_taxon_id")).dropna(subset=keys)
+    by_query = foreign.select(*within, *BEST_HIT_COLUMNS, is_significant(cutoffs).alias("_significant")).repartition("query_id")
+    best = by_query.withColumn("_best", F.min(evalue_key()).over(Window.partitionBy(*keys)))
     keep = (F.col("evalue_mant") < F.lit(cutoffs.best_hit_zero_mant)) | (
-        (F.col("evalue_exp") == F.col("_best_exp")) & (F.col("evalue_mant") == F.col("_best_mant"))
+        (F.col("evalue_exp") == F.col("_best.evalue_exp")) & (F.col("evalue_mant") == F.col("_best.evalue_mant"))
     )
-    return joined.where(keep).select(*within, *BEST_HIT_COLUMNS)
+    return best.where(F.col("_significant") & keep).select(*within, *BEST_HIT_COLUMNS)
 
 
 def reciprocal_best_hits(best: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

@@ -72,14 +72,17 @@ def taxon_pair_avg_score(pairs: DataFrame) -> DataFrame:
     )
 
 
-def normalize_by_taxon_pair(pairs: DataFrame) -> DataFrame:
+def normalize_by_taxon_pair(pairs: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """Divide each pair's score by the mean of its unordered taxon pair.
 
+    ``means`` is the result of :func:`taxon_pair_avg_score`, derived from ``pairs`` when not given. When it
+    has been written, its size is known from the start, and a small one costs no exchange of the pairs.
+
     A mean of 0 gives a NULL normalized score instead of a division error.
     Adaptive execution broadcasts the means when they turn out small; otherwise the
     join shuffles on the taxon pair and splits partitions that are skewed.
     """
-    avg = taxon_pair_avg_score(pairs)
+    avg = means if means is not None else taxon_pair_avg_score(pairs)
     keyed = pairs.withColumn("smaller_tax_id", F.least("taxon_id_a", "taxon_id_b")).withColumn(
         "bigger_tax_id", F.greatest("taxon_id_a", "taxon_id_b")
     )
