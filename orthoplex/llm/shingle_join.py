@@ -40,6 +40,10 @@ SAMPLE_TEXTS, COMMON_TEXTS, MOST_COMMON = 5000, 3, 200_000
 PAGE_SHINGLES = 400_000
 PAGE_LEAST = 400
 FAN_OUT = 8
+# Words whose hashes a task remembers; past this it starts afresh.
+MOST_WORDS = 250_000
+# Texts whose shingles and keys a task holds at once.
+TEXTS_AT_ONCE = 500
 # Bytes of bitmaps compared at once.
 COMPARE_BYTES = 1 << 25
 
@@ -51,6 +55,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time: the shingles and keys of a text take many times its own room."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 class Shingler:
     """Shingle sets of texts as sorted 64-bit hashes; remembers the hashes of words."""
 
@@ -59,7 +70,7 @@ class Shingler:
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().lower().split()  # both ASCII only
-        if len(self.known) > 1_000_000:
+        if len(self.known) > MOST_WORDS:
             self.known.clear()
         for w in words:
             if w not in self.known:
@@ -152,7 +163,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles_of = Shingler(words)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shingles_of(text.as_py()) for text in batch["text"]]
             ids = [set_id(shingles) if len(shingles) else None for shingles in found]
             yield pa.RecordBatch.from_arrays(
@@ -173,7 +184,7 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles_of = Shingler(words)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [np.zeros(0, np.uint64), *(shingles_of(text.as_py()) for text in batch["text"])]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
 
@@ -193,7 +204,7 @@ def set_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles_of, given = Shingler(words), set()
-        for batch in batches:
+        for batch in small_batches(batches):
             nodes, keys = [], []
             for text in batch["text"]:
                 shingles = shingles_of(text.as_py())

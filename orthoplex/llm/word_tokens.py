@@ -17,8 +17,9 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Pieces remembered by one Python worker; past this it starts afresh.
-MOST_PIECES = 1_000_000
+# Pieces remembered by one Python worker; past this it starts afresh. A worker lives on after its
+# task, so what it remembers takes room from whatever runs next.
+MOST_PIECES = 400_000
 
 # Letters that the patterns below know: ASCII and Latin-1.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
