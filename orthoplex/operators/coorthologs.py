@@ -66,21 +66,24 @@ def unordered_candidates(inparalogs: DataFrame, orthologs: DataFrame) -> DataFra
 
     Reversing a path swaps its ends, so for unordered pairs it is enough to walk each
     ortholog in its stored direction: first from its one end to in-paralogs, then from
-    its other end, for the ortholog itself and for what the first step has reached.
+    its other end, for the ortholog itself and for what the first step has reached. Rows are
+    exchanged by the id that the next step joins on, and repeated ones are dropped where they arrive.
     """
-    near = _both_ways(inparalogs, "_from", "_to")
+    forward = inparalogs.select(F.col("sequence_id_a").alias("_from"), F.col("sequence_id_b").alias("_to"))
+    near = forward.unionByName(forward.select(F.col("_to").alias("_from"), F.col("_from").alias("_to")))
+    near = near.repartition("_from").distinct()
     ends = orthologs.select(*EDGE_COLUMNS)
     first = (
         ends.join(near, F.col("sequence_id_a") == F.col("_from"))
         .select(F.col("_to").alias("sequence_id_a"), "sequence_id_b")
+        .repartition("sequence_id_b")
         .distinct()
     )
-    second = (
-        ends.unionByName(first)
-        .join(near, F.col("sequence_id_b") == F.col("_from"))
-        .select("sequence_id_a", F.col("_to").alias("sequence_id_b"))
-    )
-    return _unordered(first).unionByName(_unordered(second)).distinct()
+    second = [
+        reached.join(near, F.col("sequence_id_b") == F.col("_from")).select("sequence_id_a", F.col("_to").alias("sequence_id_b"))
+        for reached in (ends, first)
+    ]
+    return _unordered(first).unionByName(_unordered(second[0])).unionByName(_unordered(second[1])).distinct()
 
 
 def non_ortholog_candidates(candidates: DataFrame, orthologs: DataFrame) -> DataFrame:
@@ -140,6 +143,14 @@ def score_candidate_hits(on_candidates: DataFrame, cutoffs: Cutoffs = DEFAULT_CU
     )
 
 
+def coorthologs_among(mutual: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The scored co-orthologs among :func:`~orthoplex.operators.orthologs.mutual_hits`: candidates that are no orthologs.
+
+    Gives the rows of :func:`scored_coorthologs` without another look at the hits.
+    """
+    return mutual.where("not is_ortholog").drop("is_ortholog").join(candidates, EDGE_COLUMNS, "left_semi")
+
+
 def scored_coorthologs(
     candidates: DataFrame, hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:

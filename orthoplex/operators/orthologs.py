@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orthoplex.functions.evalue import evalue_key, is_significant
+from orthoplex.functions.evalue import evalue_key, is_significant, pair_score
 from orthoplex.operators.reciprocal import (
+    both_directions,
     normalize_by_taxon_pair,
     reciprocal_join,
     taxon_pair_avg_score,
@@ -29,13 +30,13 @@ BEST_HIT_COLUMNS = [
 ]
 
 
-def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, within: Sequence[str] = ()) -> DataFrame:
-    """Each query's best significant hits into each foreign taxon.
+def rated_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, within: Sequence[str] = ()) -> DataFrame:
+    """Significant hits into foreign taxa, each with ``is_best``: whether it is among its query's best there.
 
-    A row qualifies when it passes both gates and its mantissa is below the
+    A hit is among the best when its mantissa is below the
     near-zero cutoff, or its (exponent, mantissa) equals the best of its
     (query, subject taxon), that best taken over all inter-taxon hits before
-    the gates. All tied rows survive. With ``within``, hits compete only with those that agree in
+    the gates. All tied rows are best. With ``within``, hits compete only with those that agree in
     these columns, which come first in the result.
 
     Hits are exchanged once, by query. A search lists the hits of a query together, so they travel
@@ -45,10 +46,45 @@ def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, within: Seque
     foreign = hits.where(F.col("query_taxon_id") != F.col("subject_taxon_id")).dropna(subset=keys)
     by_query = foreign.select(*within, *BEST_HIT_COLUMNS, is_significant(cutoffs).alias("_significant")).repartition("query_id")
     best = by_query.withColumn("_best", F.min(evalue_key()).over(Window.partitionBy(*keys)))
-    keep = (F.col("evalue_mant") < F.lit(cutoffs.best_hit_zero_mant)) | (
+    is_best = (F.col("evalue_mant") < F.lit(cutoffs.best_hit_zero_mant)) | (
         (F.col("evalue_exp") == F.col("_best.evalue_exp")) & (F.col("evalue_mant") == F.col("_best.evalue_mant"))
     )
-    return best.where(F.col("_significant") & keep).select(*within, *BEST_HIT_COLUMNS)
+    return best.where("_significant").select(*within, *BEST_HIT_COLUMNS, is_best.alias("is_best"))
+
+
+def best_hits(hits: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, within: Sequence[str] = ()) -> DataFrame:
+    """Each query's best significant hits into each foreign taxon, as :func:`rated_hits` finds them."""
+    return rated_hits(hits, cutoffs, within).where("is_best").drop("is_best")
+
+
+def mutual_hits(rated: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+    """Scored pairs of foreign sequences with significant hits both ways, smaller id first.
+
+    Where some hits both ways are best ones, the pair is an ortholog: its rows are those of its best hits
+    and have ``is_ortholog`` set, just as :func:`reciprocal_best_hits` gives them. Other pairs have a row for every two
+    hits, scored as co-orthologs. So the hits meet their reverse ones once for both kinds of pairs.
+    """
+    directed = rated.select(
+        "query_id",
+        "subject_id",
+        F.col("query_taxon_id").alias("taxon_id_a"),
+        F.col("subject_taxon_id").alias("taxon_id_b"),
+        "is_best",
+        "evalue_exp",
+        "evalue_mant",
+    )
+    met = both_directions(directed, ["taxon_id_a", "taxon_id_b", F.col("is_best").alias("_best1")], [F.col("is_best").alias("_best2")])
+    met = met.withColumn("is_ortholog", F.col("_best1") & F.col("_best2"))
+    any_best = F.max("is_ortholog").over(Window.partitionBy("sequence_id_a", "sequence_id_b"))
+    evalues = [F.col(c) for c in ("_m1", "_x1", "_m2", "_x2")]
+    score = F.when(F.col("is_ortholog"), pair_score(*evalues, cutoffs.pair_score_zero_mant)).otherwise(
+        pair_score(*evalues, cutoffs.coortholog_score_zero_mant)
+    )
+    return (
+        met.withColumn("_any_best", any_best)
+        .where(F.col("is_ortholog") | ~F.col("_any_best"))
+        .select("sequence_id_a", "sequence_id_b", "taxon_id_a", "taxon_id_b", score.alias("unnormalized_score"), "is_ortholog")
+    )
 
 
 def reciprocal_best_hits(best: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:

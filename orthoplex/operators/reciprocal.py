@@ -8,17 +8,21 @@ multiply, which is what weights the later means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orthoplex.functions.evalue import pair_score
 
 
-def reciprocal_join(directed: DataFrame, zero_mant: float, keep: list[str]) -> DataFrame:
-    """Join a directed relation with itself on swapped ids and score each pair.
+def both_directions(
+    directed: DataFrame, keep_forward: Sequence[str | Column], keep_backward: Sequence[str | Column] = ()
+) -> DataFrame:
+    """Join every a-to-b row of a directed relation with every b-to-a row.
 
-    ``directed`` has ``query_id, subject_id, evalue_exp, evalue_mant`` plus the
-    ``keep`` columns, which are taken from the a-to-b row. Self rows never pair.
+    ``directed`` has ``query_id, subject_id, evalue_exp, evalue_mant`` plus what is kept of
+    either row. The e-values are ``_x1, _m1`` and ``_x2, _m2``. Self rows never pair.
     Rows are keyed by their unordered id pair; the a-to-b and b-to-a halves
     are two filters of that keyed relation, joined on the key. ``directed`` is read
     once per half, and adaptive execution may split a skewed partition of the join: pass a written (or cached) relation when it is expensive, as the
@@ -28,24 +32,28 @@ def reciprocal_join(directed: DataFrame, zero_mant: float, keep: list[str]) -> D
         F.least("query_id", "subject_id").alias("sequence_id_a"),
         F.greatest("query_id", "subject_id").alias("sequence_id_b"),
         (F.col("query_id") < F.col("subject_id")).alias("_forward"),
-        *keep,
-        "evalue_exp",
-        "evalue_mant",
+        *(c for c in directed.columns if c not in ("query_id", "subject_id")),
     )
     fwd = keyed.where(F.col("_forward")).select(
         "sequence_id_a",
         "sequence_id_b",
-        *keep,
+        *keep_forward,
         F.col("evalue_exp").alias("_x1"),
         F.col("evalue_mant").alias("_m1"),
     )
     bwd = keyed.where(~F.col("_forward")).select(
         "sequence_id_a",
         "sequence_id_b",
+        *keep_backward,
         F.col("evalue_exp").alias("_x2"),
         F.col("evalue_mant").alias("_m2"),
     )
-    joined = fwd.join(bwd, ["sequence_id_a", "sequence_id_b"])
+    return fwd.join(bwd, ["sequence_id_a", "sequence_id_b"])
+
+
+def reciprocal_join(directed: DataFrame, zero_mant: float, keep: list[str]) -> DataFrame:
+    """Pair the rows of :func:`both_directions` and score each pair; ``keep`` columns are those of the a-to-b row."""
+    joined = both_directions(directed, keep)
     score = pair_score(F.col("_m1"), F.col("_x1"), F.col("_m2"), F.col("_x2"), zero_mant)
     return joined.select("sequence_id_a", "sequence_id_b", *keep, score.alias("unnormalized_score"))
 

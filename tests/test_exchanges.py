@@ -2,8 +2,15 @@
 
 from helpers import bag, hits_df
 
-from orthoplex.operators.coorthologs import candidate_hits, unordered_candidates
-from orthoplex.operators.orthologs import best_hits
+from orthoplex.operators.coorthologs import (
+    candidate_hits,
+    coorthologs_among,
+    non_ortholog_candidates,
+    scored_coorthologs,
+    unordered_candidates,
+)
+from orthoplex.operators.orthologs import best_hits, mutual_hits, rated_hits, reciprocal_best_hits
+from orthoplex.plans.pairs import PairInference
 
 HITS = """
 1|a 2|x 1 2 1.0 -50 90 90
@@ -54,3 +61,21 @@ def test_candidates_reach_in_paralogs_of_both_ends(spark):
     orthologs = spark.createDataFrame([("1|b", "2|x"), ("1|b", "2|x")], pair)
     expected = [("1|a", "2|x"), ("1|c", "2|x"), ("1|b", "2|y"), ("1|a", "2|y"), ("1|c", "2|y")]
     assert bag(unordered_candidates(inparalogs, orthologs).collect()) == bag(expected)
+
+
+def test_mutual_hits_give_orthologs_and_what_coorthologs_are_chosen_from(spark):
+    hits = hits_df(spark, HITS)
+    mutual = mutual_hits(rated_hits(hits))
+    orthologs = mutual.where("is_ortholog").drop("is_ortholog")
+    assert bag(orthologs.collect()) == bag(reciprocal_best_hits(best_hits(hits)).collect())
+    candidates = spark.createDataFrame([("1|a", "2|x"), ("1|b", "2|x"), ("1|b", "2|y")], "sequence_id_a string, sequence_id_b string")
+    expected = scored_coorthologs(non_ortholog_candidates(candidates, orthologs), hits)
+    assert expected.count() == 1
+    assert bag(coorthologs_among(mutual, candidates).collect()) == bag(expected.collect())
+
+
+def test_pair_inference_looks_for_reverse_hits_once(spark, scratch):
+    job = PairInference(spark, hits_df(spark, HITS), scratch)
+    job.run()
+    assert not {"best_hits", "candidate_hits", "coortholog_candidates"} & set(job.computed)
+    assert exchanges(rated_hits(job.repaired())) == 1
