@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orthoplex.schemas import PAIR_KINDS
@@ -45,9 +45,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     vertex's greater neighbours, then for its lesser ones. Links merge on the way, so the
     table shrinks, and no step gathers a component in one place. Rounds stop when the
     links stay as they are, and an error is raised if they do not within ``max_rounds``.
+    An edge is enough in one direction.
     """
     ends = edges.where(F.col("src") != F.col("dst"))
-    links = ends.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct()
+    links = ends.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     before = None
     for _ in range(max_rounds):
         links = _join_lesser(_join_greater(links)).checkpoint()
@@ -62,22 +63,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def _join_greater(links: DataFrame) -> DataFrame:
-    """Link every vertex's greater neighbours to the least vertex around it, itself included."""
+    """Link every vertex's greater neighbours to the least vertex around it, itself included.
+
+    The links come out by their greater vertex, as :func:`_join_lesser` reads them.
+    """
     lesser = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("_centre"))
-    return (
-        links.join(lesser, "low", "left").select("high", F.coalesce("_centre", "low").alias("low")).distinct()
-    )
+    joined = links.join(lesser, "low", "left").select("high", F.coalesce("_centre", "low").alias("low"))
+    return joined.repartition("high").distinct()
 
 
 def _join_lesser(links: DataFrame) -> DataFrame:
-    """Link every vertex and its lesser neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("_centre"))
-    lesser = links.join(least, "high").where(F.col("low") != F.col("_centre"))
-    return (
-        lesser.select(F.col("low").alias("high"), F.col("_centre").alias("low"))
-        .unionByName(least.select("high", F.col("_centre").alias("low")))
-        .distinct()
-    )
+    """Link every vertex and its lesser neighbours to the least of them.
+
+    A vertex's link to the least one stands for the vertex itself, its other links for those neighbours.
+    """
+    around = links.withColumn("_centre", F.min("low").over(Window.partitionBy("high")))
+    vertex = F.when(F.col("low") == F.col("_centre"), F.col("high")).otherwise(F.col("low"))
+    return around.select(vertex.alias("high"), F.col("_centre").alias("low")).distinct()
 
 
 def component_table(labels: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from orthoplex.plans.tables import load_curated_pairs, load_taxonomy_rows, table
 def pair_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of all ortholog, in-paralog and co-ortholog pairs."""
     rows = _pair_rows(spark, tables_dir, "pair_graph_components")
-    return gr.component_table(gr.connected_components(gr.pair_edges(rows)))
+    return gr.component_table(gr.connected_components(gr.pair_edges(rows).where("src < dst")))
 
 
 def markov_cluster_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
