@@ -19,6 +19,8 @@ from orthoplex.schemas import PAIR_KINDS
 
 # Components of up to so many vertices are clustered as one matrix in a task.
 MATRIX_VERTICES = 1000
+# The neighbours of a vertex are looked through in so many parts, in different tasks.
+HUB_PARTS = 64
 
 
 def pair_edges(rows: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     links = ends.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     before = None
     for _ in range(max_rounds):
-        links = _join_lesser(_join_greater(links)).checkpoint()
+        # A vertex with very many neighbours has one link per part left when its links come together.
+        links = _join_lesser(_join_lesser(_join_greater(links), HUB_PARTS)).checkpoint()
         state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
         if state == before:
             centres = links.select(F.col("low").alias("vertex")).distinct()
@@ -63,21 +66,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def _join_greater(links: DataFrame) -> DataFrame:
-    """Link every vertex's greater neighbours to the least vertex around it, itself included.
-
-    The links come out by their greater vertex, as :func:`_join_lesser` reads them.
-    """
+    """Link every vertex's greater neighbours to the least vertex around it, itself included."""
     lesser = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("_centre"))
-    joined = links.join(lesser, "low", "left").select("high", F.coalesce("_centre", "low").alias("low"))
-    return joined.repartition("high").distinct()
+    return links.join(lesser, "low", "left").select("high", F.coalesce("_centre", "low").alias("low"))
 
 
-def _join_lesser(links: DataFrame) -> DataFrame:
+def _join_lesser(links: DataFrame, parts: int = 1) -> DataFrame:
     """Link every vertex and its lesser neighbours to the least of them.
 
     A vertex's link to the least one stands for the vertex itself, its other links for those neighbours.
+    With several ``parts``, the neighbours are dealt into so many and each part is joined by itself.
     """
-    around = links.withColumn("_centre", F.min("low").over(Window.partitionBy("high")))
+    dealt = links.withColumn("_part", F.pmod(F.xxhash64("low"), F.lit(parts))).repartition("high", "_part").distinct()
+    around = dealt.withColumn("_centre", F.min("low").over(Window.partitionBy("high", "_part")))
     vertex = F.when(F.col("low") == F.col("_centre"), F.col("high")).otherwise(F.col("low"))
     return around.select(vertex.alias("high"), F.col("_centre").alias("low")).distinct()
 
