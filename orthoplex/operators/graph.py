@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,15 +119,15 @@ def markov_matrix(
 
 
 def _clusters_in_task(edges: DataFrame, inflation: float, prune_below: float, max_rounds: int, tolerance: float) -> DataFrame:
-    """``(vertex, label, settled)`` of components given as ``(component, src, dst, weight)``."""
+    """``(vertex, label, settled)`` of components given as ``(component, src, dst, weight)``, each edge in one direction."""
 
     def cluster(component: pa.Table) -> pa.Table:
         # Vertices in ascending order, so that the result doesn't depend on the order of the rows.
-        names = sorted({v for end in ("src", "dst") for v in component[end].to_pylist()})
-        at = {name: i for i, name in enumerate(names)}
+        names = pc.unique(pa.chunked_array(component["src"].chunks + component["dst"].chunks))
+        names = names.take(pc.sort_indices(names))
         weights = np.zeros((len(names), len(names)))
-        src, dst = ([at[v] for v in component[end].to_pylist()] for end in ("src", "dst"))
-        weights[src, dst] = component["weight"].to_numpy()
+        src, dst = (pc.index_in(component[end], names).to_numpy() for end in ("src", "dst"))
+        weights[src, dst] = weights[dst, src] = component["weight"].to_numpy()
         m, settled = markov_matrix(weights, inflation, prune_below, max_rounds, tolerance)
         a, b = np.nonzero(m)
         label, before = np.arange(len(names)), None
@@ -134,14 +135,7 @@ def _clusters_in_task(edges: DataFrame, inflation: float, prune_below: float, ma
             before = label.copy()
             np.minimum.at(label, a, before[b])
             np.minimum.at(label, b, before[a])
-        vertex = component.schema.field("src").type
-        return pa.table(
-            {
-                "vertex": pa.array(names, vertex),
-                "label": pa.array([names[i] for i in label], vertex),
-                "settled": pa.array([settled] * len(names)),
-            }
-        )
+        return pa.table({"vertex": names, "label": names.take(pa.array(label)), "settled": pa.array([settled] * len(names))})
 
     vertex = edges.schema["src"].dataType.simpleString()
     return edges.groupBy("component").applyInArrow(cluster, f"vertex {vertex}, label {vertex}, settled boolean")
@@ -156,6 +150,7 @@ def markov_clusters(
 ) -> DataFrame:
     """Markov clustering of a weighted undirected graph: ``(vertex, cluster_id)``.
 
+    An edge is enough in one direction, and travels in one only; of repeated ones the heaviest counts.
     The matrix is a sparse ``(src, dst, weight)`` table with one column per
     vertex, self-loops weighted by the column's heaviest edge, and columns
     normalized to sum 1. Components don't affect each other, so each settles by itself, and those
@@ -168,10 +163,10 @@ def markov_clusters(
     attractors only drifts apart by rounding, doubling each round. Clusters are the connected components of the final matrix,
     named by their least vertex; every vertex of the input lands in one.
     """
-    weights = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
-        F.max("weight").alias("weight")
+    ends = edges.where(F.col("src") != F.col("dst")).select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "weight"
     )
-    weights = weights.where(F.col("weight") > 0).checkpoint()
+    weights = ends.groupBy("src", "dst").agg(F.max("weight").alias("weight")).where(F.col("weight") > 0).checkpoint()
     components = connected_components(weights)
     small = components.groupBy("label").agg((F.count(F.lit(1)) <= MATRIX_VERTICES).alias("small"))
     placed = components.join(small, "label").select(F.col("vertex").alias("src"), F.col("label").alias("component"), "small")
@@ -184,8 +179,9 @@ def markov_clusters(
     labels = found.select("vertex", "label")
     large = weights.where("not small").select("src", "dst", "weight")
     if not large.isEmpty():
+        large = large.unionByName(large.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
         labels = labels.unionByName(_clusters_by_rounds(large, inflation, prune_below, max_rounds, tolerance))
-    vertices = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     return vertices.join(labels, "vertex", "left").select(
         "vertex", F.coalesce("label", "vertex").alias("cluster_id")
     )

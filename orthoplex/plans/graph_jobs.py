@@ -27,7 +27,7 @@ def markov_cluster_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     sequence id of its cluster) and the cluster's size.
     """
     rows = _pair_rows(spark, tables_dir, "markov_cluster_groups")
-    clusters = gr.markov_clusters(gr.pair_edges(rows))
+    clusters = gr.markov_clusters(gr.pair_edges(rows).where("src < dst"))
     sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return clusters.join(sizes, "cluster_id").select(
         F.col("vertex").alias("sequence_id"), F.col("cluster_id").alias("group_id"), "group_size"

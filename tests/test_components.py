@@ -4,7 +4,7 @@ from helpers import bag
 from pyspark.sql import functions as F
 from test_exchanges import exchanges
 
-from orthoplex.operators.graph import _join_greater, _join_lesser, connected_components
+from orthoplex.operators.graph import _join_greater, _join_lesser, connected_components, markov_clusters
 
 
 def test_a_round_of_components_sends_links_on_once_per_step(spark):
@@ -21,3 +21,11 @@ def test_parts_of_a_hub_join_by_themselves(spark):
     assert _join_lesser(parts).where("high = 1000").collect() == [(1000, 0)]
     found = connected_components(hub.toDF("src", "dst"))
     assert found.count() == 1001 and found.where("label != 0").isEmpty()
+
+
+def test_markov_clustering_takes_an_edge_in_one_direction(spark):
+    edges = [("b", "a", 1.0), ("b", "c", 1.0), ("a", "c", 1.0), ("d", "e", 1.0), ("f", "e", 1.0), ("d", "f", 1.0), ("c", "d", 0.05)]
+    once = spark.createDataFrame(edges, "src string, dst string, weight double")
+    both = once.unionByName(once.selectExpr("dst AS src", "src AS dst", "weight"))
+    expected = [(v, "a") for v in "abc"] + [(v, "d") for v in "def"]
+    assert bag(markov_clusters(once).collect()) == bag(markov_clusters(both).collect()) == bag(expected)
