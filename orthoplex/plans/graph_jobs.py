@@ -12,6 +12,7 @@ from orthoplex.plans.summary_jobs import _pair_rows
 from orthoplex.plans.pair_jobs import _staged
 from orthoplex.plans.closures import stored_closure
 from orthoplex.plans.tables import load_curated_pairs, load_taxonomy_rows, table_path
+from orthoplex.session import new_job_dir, written
 
 
 def pair_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +60,11 @@ def orthogroup_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     from orthoplex.operators.summaries import grouping_agreement
     from orthoplex.plans.group_jobs import _groups
 
-    markov = markov_cluster_groups(spark, tables_dir).select("sequence_id", F.col("group_id").alias("group"))
+    # The agreement reads the groups several times.
+    markov = written(
+        markov_cluster_groups(spark, tables_dir).select("sequence_id", F.col("group_id").alias("group")),
+        f"{new_job_dir(spark, 'orthogroup_agreement')}/markov_groups",
+    )
     members = (
         group_members(_groups(spark, tables_dir))
         .where(F.col("taxon_id").isNotNull())

@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orthoplex.operators.summaries import grouping_agreement
+from orthoplex.plans import graph_jobs
 
 
 @pytest.mark.parametrize("memberships", [1, 3])
@@ -28,3 +30,16 @@ def test_agreement_counts_each_pair_once(spark, memberships):
 def test_agreement_of_nothing(spark):
     none = spark.createDataFrame([], "sequence_id string, group string")
     assert tuple(grouping_agreement(none, none).first()) == (0, 0, 0, 0, None, None)
+
+
+def test_markov_groups_are_made_once_for_all_that_is_counted(spark, data_root, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    def group(sequence_id):
+        made.add(1)
+        return sequence_id
+
+    groups = spark.range(10).select(F.udf(group)(F.col("id").cast("string")).alias("sequence_id"), F.lit("g").alias("group_id"))
+    monkeypatch.setattr(graph_jobs, "markov_cluster_groups", lambda spark, tables_dir: groups)
+    graph_jobs.orthogroup_agreement(spark, f"{data_root}/sf0.001").collect()
+    assert made.value == 10
