@@ -134,11 +134,12 @@ def group_pair_support(groups: DataFrame, members: DataFrame, rows: DataFrame) -
     Pairs are looked up from the pair side: each inferred pair is joined to
     the groups holding its first sequence, then kept where the group also
     holds the second. The work grows with the inferred pairs times the groups
-    a sequence belongs to, never with the square of a group's size.
+    a sequence belongs to, never with the square of a group's size. Repeated pairs are
+    dropped where the first join wants them, so that they travel once for both.
     """
     distinct_members = _readable_members(members)
     sizes = distinct_members.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = pair_kinds_only(rows).select("sequence_id_a", "sequence_id_b").distinct()
+    pairs = pair_kinds_only(rows).select("sequence_id_a", "sequence_id_b").repartition("sequence_id_a").distinct()
     supported = _pairs_in_groups(pairs, distinct_members).groupBy("group_id").agg(F.count(F.lit(1)).alias("_supported"))
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return (

@@ -10,6 +10,7 @@ from orthoplex.operators.coorthologs import (
     unordered_candidates,
 )
 from orthoplex.operators.orthologs import best_hits, mutual_hits, rated_hits, reciprocal_best_hits
+from orthoplex.operators.summaries import group_pair_support
 from orthoplex.plans.pairs import PairInference
 
 HITS = """
@@ -24,6 +25,9 @@ HITS = """
 """
 
 
+PAIRS = [("ortholog", "1|a", "2|x"), ("coortholog", "1|a", "2|x"), ("ortholog", "1|a", "2|y"), ("betterhit", "1|a", "1|b")]
+
+
 def exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
@@ -79,3 +83,23 @@ def test_pair_inference_looks_for_reverse_hits_once(spark, scratch):
     job.run()
     assert not {"best_hits", "candidate_hits", "coortholog_candidates"} & set(job.computed)
     assert exchanges(rated_hits(job.repaired())) == 1
+
+
+def _support(spark, count):
+    """Rows of a count of supported pairs, and its exchanges for tables too large to be sent to every executor."""
+    rows = spark.createDataFrame(PAIRS, "kind string, sequence_id_a string, sequence_id_b string")
+    groups = spark.createDataFrame([("g",), ("h",)], "group_id string")
+    members = spark.createDataFrame([("g", "1|a", 1), ("g", "2|x", 2), ("h", "2|y", 2)], "group_id string, sequence_id string, taxon_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = count(groups, members, rows)
+        return found.collect(), exchanges(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_group_pair_support_sends_pairs_once_to_their_groups(spark):
+    found, sent = _support(spark, group_pair_support)
+    assert sent == 9
+    assert bag(found) == bag([("g", 2, 1, 1), ("h", 1, 0, 0)])
