@@ -157,7 +157,7 @@ def group_pair_support(groups: DataFrame, members: DataFrame, rows: DataFrame) -
 
 def group_pair_support_by_kind(groups: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
     """Member pairs of each group that an ortholog, in-paralog or co-ortholog pair supports."""
-    pairs = pair_kinds_only(rows).select("kind", "sequence_id_a", "sequence_id_b").distinct()
+    pairs = pair_kinds_only(rows).select("kind", "sequence_id_a", "sequence_id_b").repartition("sequence_id_a").distinct()
     counts = (
         _pairs_in_groups(pairs, _readable_members(members))
         .groupBy("group_id")

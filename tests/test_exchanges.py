@@ -10,7 +10,7 @@ from orthoplex.operators.coorthologs import (
     unordered_candidates,
 )
 from orthoplex.operators.orthologs import best_hits, mutual_hits, rated_hits, reciprocal_best_hits
-from orthoplex.operators.summaries import group_pair_support
+from orthoplex.operators.summaries import group_pair_support, group_pair_support_by_kind
 from orthoplex.plans.pairs import PairInference
 
 HITS = """
@@ -103,3 +103,9 @@ def test_group_pair_support_sends_pairs_once_to_their_groups(spark):
     found, sent = _support(spark, group_pair_support)
     assert sent == 9
     assert bag(found) == bag([("g", 2, 1, 1), ("h", 1, 0, 0)])
+
+
+def test_group_pair_support_by_kind_sends_pairs_once_to_their_groups(spark):
+    found, sent = _support(spark, group_pair_support_by_kind)
+    assert sent == 7
+    assert bag(found) == bag([("g", 1, 0, 1), ("h", 0, 0, 0)])
