@@ -9,6 +9,7 @@ from orthoplex.operators.coorthologs import (
     scored_coorthologs,
     unordered_candidates,
 )
+from orthoplex.operators.labels import curated_label_agreement
 from orthoplex.operators.orthologs import best_hits, mutual_hits, rated_hits, reciprocal_best_hits
 from orthoplex.operators.summaries import group_pair_support, group_pair_support_by_kind
 from orthoplex.plans.pairs import PairInference
@@ -109,3 +110,14 @@ def test_group_pair_support_by_kind_sends_pairs_once_to_their_groups(spark):
     found, sent = _support(spark, group_pair_support_by_kind)
     assert sent == 7
     assert bag(found) == bag([("g", 1, 0, 1), ("h", 0, 0, 0)])
+
+
+def test_pairs_without_a_label_are_left_out_before_any_exchange(spark):
+    rows = spark.createDataFrame(PAIRS, "kind string, sequence_id_a string, sequence_id_b string")
+    curated = spark.createDataFrame(
+        [(1, "2|x", "1|a", True, "e"), (2, "1|a", "1|b", True, "e"), (3, "1|c", "2|x", False, "e")],
+        "pair_id long, sequence_id_a string, sequence_id_b string, is_ortholog boolean, evidence string",
+    )
+    found = curated_label_agreement(curated, rows)
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+    assert bag(found.collect()) == bag([("e", 1, 0, 1, 1)])
