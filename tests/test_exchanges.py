@@ -95,7 +95,8 @@ def _support(spark, count):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         found = count(groups, members, rows)
-        return found.collect(), exchanges(found)
+        sent = exchanges(found)  # of the plan as it is before it runs
+        return found.collect(), sent
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
